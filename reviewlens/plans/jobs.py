@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import encode_sentiment, ternary_label
 from reviewlens.operators import cleaning, reports, scoring, training
 from reviewlens.operators.evaluation import weighted_f1
-from reviewlens.plans import tables
+from reviewlens.plans import reporting, sql_common, tables
 from reviewlens.plans.modeling import prepared_rows, tuned_model
 from reviewlens.session import new_output_dir
 from reviewlens.sources import read_metrics_csv, write_single_csv, write_table
@@ -206,3 +206,32 @@ def tfidf_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "tfidf", ("best_tfidf_regParam", "best_tfidf_maxIter", "tfidf_f1_score"),
         new_output_dir(spark, "tfidf_svm"),
     )
+
+
+# Reference SQL (DuckDB over the same tables) stating what each job returns.
+
+PROFILE_METRICS_SQL = f"""
+SELECT 'business_rows' AS metric, count(*) AS value FROM businesses
+UNION ALL SELECT 'complete_review_rows', count(*) FROM ({sql_common.COMPLETE_REVIEWS}) c
+UNION ALL SELECT 'distinct_business_ids_in_reviews', count(DISTINCT business_id)
+          FROM ({sql_common.COMPLETE_REVIEWS}) c
+UNION ALL SELECT 'distinct_business_ids_in_businesses',
+          count(DISTINCT business_id) + max(CASE WHEN business_id IS NULL THEN 1 ELSE 0 END) FROM businesses
+"""
+
+SCORING_METRICS_SQL = f"SELECT 'f1_score' AS metric, f1 AS value FROM ({reporting.WEIGHTED_F1_SQL}) f"
+
+VALIDATION_QUARANTINE_SQL = """
+SELECT review_id, reason FROM (
+  SELECT r.review_id,
+         CASE WHEN r.text IS NULL THEN 'null_text'
+              WHEN regexp_replace(r.text, '[ \\t\\r\\n]', '', 'g') = '' THEN 'blank_text'
+              WHEN r.stars IS NULL THEN 'null_stars'
+              WHEN r.stars NOT IN (1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) THEN 'off_grid_stars'
+              WHEN r.business_id IS NULL THEN 'null_business'
+              WHEN NOT EXISTS (SELECT 1 FROM businesses b WHERE b.business_id = r.business_id)
+                THEN 'unknown_business'
+         END AS reason
+  FROM reviews r) v
+WHERE reason IS NOT NULL
+"""

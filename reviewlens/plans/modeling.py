@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import scoring, training
 from reviewlens.operators.evaluation import majority_baseline, majority_label_of, weighted_f1
 from reviewlens.operators.features import DEFAULT_VOCABULARY_SIZE
-from reviewlens.plans import tables
+from reviewlens.plans import sql_common, tables
 from reviewlens.session import new_output_dir
 
 _lock = threading.Lock()
@@ -185,3 +185,16 @@ def score_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
         new_output_dir(spark, "supplied_model_scoring"),
     )
     return result["scored"]
+
+
+# Reference SQL (DuckDB over the same tables) for the majority baseline.
+
+MAJORITY_BASELINE_F1_SQL = f"""
+WITH s AS ({sql_common.SPLIT_ROWS}),
+     m AS (SELECT CASE WHEN count(*) FILTER (WHERE label = 0) > count(*) FILTER (WHERE label = 1)
+                  THEN 0 ELSE 1 END AS majority_label FROM s WHERE split = 'train'),
+     counts AS (SELECT s.label, m.majority_label AS prediction, count(*) AS count
+                FROM s, m WHERE s.split = 'test' GROUP BY s.label, m.majority_label)
+SELECT CAST((SELECT majority_label FROM m) AS INTEGER) AS majority_label, f1
+FROM ({sql_common.weighted_f1("SELECT * FROM counts", [0, 1])}) f
+"""

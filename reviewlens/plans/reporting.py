@@ -13,7 +13,7 @@ from reviewlens.operators import cleaning, reports, scoring
 from reviewlens.operators.evaluation import confusion_matrix as confusion_counts
 from reviewlens.operators.evaluation import weighted_f1 as weighted_f1_of
 from reviewlens.operators.evaluation import weighted_f1_from_counts
-from reviewlens.plans import tables
+from reviewlens.plans import sql_common, tables
 
 THRESHOLD = 0.7
 
@@ -176,3 +176,140 @@ def lexicon_f1_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     return weighted_f1_from_counts(per_state, [0, 1, 2], group_by=["state"]).select("state", "rows", "f1")
+
+
+# Reference SQL (DuckDB over the same tables) stating what each report returns.
+
+READ_REVIEWS_SQL = "SELECT * FROM reviews"
+
+READ_BUSINESSES_SQL = "SELECT * FROM businesses"
+
+DROP_INCOMPLETE_REVIEWS_SQL = sql_common.COMPLETE_REVIEWS
+
+DEDUPLICATE_REVIEWS_SQL = "SELECT DISTINCT * FROM reviews"
+
+PREVIEW_REVIEWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY review_id) AS INTEGER) AS rank, review_id, business_id, stars, text
+FROM (SELECT * FROM reviews ORDER BY review_id LIMIT 20) h
+"""
+
+EXPLODE_CATEGORIES_SQL = """
+SELECT business_id, unnest(string_split(categories, ', ')) AS category
+FROM businesses WHERE categories IS NOT NULL
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+SELECT category, count(*) AS count FROM ({EXPLODE_CATEGORIES_SQL}) e
+GROUP BY category ORDER BY count DESC, category
+"""
+
+BUSINESSES_BY_STATE_SQL = """
+SELECT state, count(*) AS count FROM businesses GROUP BY state ORDER BY count DESC, state NULLS FIRST
+"""
+
+REVIEWS_OF_UNKNOWN_BUSINESSES_SQL = """
+SELECT r.review_id, r.business_id FROM reviews r
+WHERE r.business_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM businesses b WHERE b.business_id = r.business_id)
+"""
+
+SCORE_SENTIMENT_LEXICON_SQL = f"""
+SELECT review_id, positive_hits, negative_hits, p_positive FROM ({sql_common.SCORED_LABELLED}) s
+"""
+
+SCORE_REVIEWS_SQL = f"""
+SELECT review_id, business_id, stars, p_positive, sentiment FROM ({sql_common.SCORED_LABELLED}) s
+"""
+
+ASSEMBLE_DOCUMENTS_SQL = """
+SELECT review_id, text AS document, 0 AS begin, CAST(length(text) - 1 AS INTEGER) AS "end"
+FROM reviews WHERE text IS NOT NULL
+"""
+
+BUSINESS_SENTIMENT_COUNTS_SQL = f"""
+SELECT business_id, sentiment, count(*) AS count FROM ({sql_common.SCORED_LABELLED}) s
+GROUP BY business_id, sentiment
+"""
+
+
+def _top_businesses_sql(sentiment: str) -> str:
+    return f"""
+SELECT t.business_id, b.name AS business_name, t.count
+FROM (SELECT business_id, count FROM ({BUSINESS_SENTIMENT_COUNTS_SQL}) c
+      WHERE sentiment = '{sentiment}'
+      ORDER BY count DESC, business_id NULLS FIRST LIMIT 10) t
+JOIN businesses b ON b.business_id = t.business_id
+ORDER BY t.count DESC, t.business_id
+"""
+
+
+TOP_POSITIVE_BUSINESSES_SQL = _top_businesses_sql("positive")
+
+TOP_NEGATIVE_BUSINESSES_SQL = _top_businesses_sql("negative")
+
+JOIN_REVIEWS_BUSINESSES_SQL = f"""
+SELECT s.review_id, s.business_id, b.state, s.sentiment
+FROM ({sql_common.SCORED_LABELLED}) s JOIN businesses b ON b.business_id = s.business_id
+"""
+
+STATE_SENTIMENT_COUNTS_SQL = f"""
+SELECT state, sentiment, count(*) AS count FROM ({JOIN_REVIEWS_BUSINESSES_SQL}) j
+GROUP BY state, sentiment
+"""
+
+STATE_SENTIMENT_PIVOT_SQL = f"""
+SELECT state,
+       CAST(sum(CASE WHEN sentiment = 'negative' THEN count ELSE 0 END) AS BIGINT) AS negative,
+       CAST(sum(CASE WHEN sentiment = 'neutral' THEN count ELSE 0 END) AS BIGINT) AS neutral,
+       CAST(sum(CASE WHEN sentiment = 'positive' THEN count ELSE 0 END) AS BIGINT) AS positive
+FROM ({STATE_SENTIMENT_COUNTS_SQL}) c GROUP BY state
+"""
+
+BUSINESS_SENTIMENT_SUMMARY_SQL = f"""
+SELECT b.business_id, b.name, b.state, count(*) AS reviews,
+       count(*) FILTER (WHERE s.sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE s.sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE s.sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE s.sentiment = 'positive') / count(*) AS positive_share
+FROM ({sql_common.SCORED_LABELLED}) s
+JOIN (SELECT DISTINCT business_id, name, state FROM businesses) b ON b.business_id = s.business_id
+GROUP BY b.business_id, b.name, b.state
+"""
+
+CATEGORY_SENTIMENT_COUNTS_SQL = f"""
+WITH cats AS (
+  SELECT DISTINCT business_id, unnest(string_split(categories, ', ')) AS category
+  FROM businesses WHERE categories IS NOT NULL
+)
+SELECT c.category, s.sentiment, count(*) AS count
+FROM ({sql_common.SCORED_LABELLED}) s JOIN cats c ON c.business_id = s.business_id
+GROUP BY c.category, s.sentiment
+"""
+
+MONTHLY_SENTIMENT_COUNTS_SQL = f"""
+SELECT strftime(date AT TIME ZONE 'UTC', '%Y-%m') AS month, sentiment, count(*) AS count
+FROM ({sql_common.SCORED_LABELLED}) s GROUP BY 1, 2
+"""
+
+LABELLED_PREDICTIONS_SQL = f"""
+SELECT business_id, {sql_common.TERNARY_LABEL} AS label,
+       CAST(CASE WHEN sentiment = 'negative' THEN 0 WHEN sentiment = 'neutral' THEN 1 ELSE 2 END AS INTEGER)
+         AS prediction
+FROM ({sql_common.SCORED_LABELLED}) s
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT label, prediction, count(*) AS count FROM ({LABELLED_PREDICTIONS_SQL}) p GROUP BY label, prediction
+"""
+
+WEIGHTED_F1_SQL = f"SELECT f1 FROM ({sql_common.weighted_f1(CONFUSION_MATRIX_SQL, [0, 1, 2])}) f"
+
+LEXICON_F1_BY_STATE_SQL = sql_common.weighted_f1(
+    f"""
+SELECT b.state, p.label, p.prediction, count(*) AS count
+FROM ({LABELLED_PREDICTIONS_SQL}) p JOIN businesses b ON b.business_id = p.business_id
+GROUP BY b.state, p.label, p.prediction
+""",
+    [0, 1, 2],
+    group="state",
+)

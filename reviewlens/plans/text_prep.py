@@ -12,7 +12,7 @@ from reviewlens.operators import approx, features, lemmas, sampling
 from reviewlens.operators.cleaning import drop_incomplete
 from reviewlens.operators.ranking import top_k_per_group
 from reviewlens.operators.training import filtered_tokens, training_rows
-from reviewlens.plans import tables
+from reviewlens.plans import sql_common, tables
 
 SAMPLE_FRACTION = 0.1
 TOP_TERMS = 20
@@ -158,3 +158,157 @@ def approx_distinct_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
         approx.approx_distinct("business_id", null_as_value=True).alias("value")
     ).select(F.lit("distinct_business_ids_in_businesses").alias("metric"), "value")
     return in_reviews.unionByName(in_businesses)
+
+
+# Reference SQL (DuckDB over the same tables) stating what each view returns.
+
+EXPAND_CONTRACTIONS_SQL = f"""
+SELECT review_id, {sql_common.expanded()} AS expanded FROM reviews WHERE text IS NOT NULL
+"""
+
+CLEAN_REVIEW_TEXT_SQL = f"""
+SELECT review_id, {sql_common.cleaned()} AS clean FROM reviews WHERE text IS NOT NULL
+"""
+
+TOKENIZE_REVIEWS_SQL = f"""
+SELECT review_id, {sql_common.tokens()} AS tokens FROM reviews WHERE text IS NOT NULL
+"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+SELECT review_id, {sql_common.filtered()} AS filtered FROM reviews WHERE text IS NOT NULL
+"""
+
+LEMMATIZE_TOKENS_SQL = f"""
+WITH f AS (SELECT row_number() OVER () AS rid, review_id, filtered FROM ({REMOVE_STOP_WORDS_SQL}) s),
+     t AS (SELECT rid, unnest(filtered) AS word, unnest(range(len(filtered))) AS pos FROM f),
+     l AS (SELECT t.rid, list(coalesce(d.lemma, t.word) ORDER BY t.pos) AS lemmas
+           FROM t LEFT JOIN lemma_dictionary d ON d.word = t.word GROUP BY t.rid)
+SELECT f.review_id, coalesce(l.lemmas, CAST([] AS VARCHAR[])) AS lemmas
+FROM f LEFT JOIN l ON l.rid = f.rid
+"""
+
+BINARY_LABEL_SQL = f"SELECT review_id, stars, {sql_common.BINARY_LABEL} AS label FROM reviews"
+
+TERNARY_LABEL_SQL = f"SELECT review_id, stars, {sql_common.TERNARY_LABEL} AS label FROM reviews"
+
+_LABELLED_COMPLETE = f"SELECT review_id, {sql_common.BINARY_LABEL} AS label FROM ({sql_common.COMPLETE_REVIEWS}) c"
+
+CLASS_COUNTS_SQL = f"""
+SELECT label, count, row_number() OVER (ORDER BY count, label) = 1 AS minority
+FROM (SELECT label, count(*) AS count FROM ({_LABELLED_COMPLETE}) l GROUP BY label) c
+"""
+
+SAMPLE_REVIEWS_SQL = f"""
+SELECT * FROM ({sql_common.COMPLETE_REVIEWS}) c WHERE {sql_common.keyed_u('sample')} < 0.1
+"""
+
+UNDERSAMPLE_MAJORITY_SQL = f"""
+WITH l AS ({_LABELLED_COMPLETE}),
+     cc AS ({CLASS_COUNTS_SQL}),
+     mn AS (SELECT label, count FROM cc WHERE minority),
+     mj AS (SELECT label, count FROM cc WHERE NOT minority)
+SELECT l.review_id, l.label FROM l, mn, mj
+WHERE l.label = mn.label OR (l.label = mj.label AND {sql_common.keyed_u('sample', 'l.review_id')} < mn.count / mj.count)
+"""
+
+UNDERSAMPLE_EXACT_SQL = f"""
+WITH l AS ({_LABELLED_COMPLETE}),
+     cc AS ({CLASS_COUNTS_SQL}),
+     mn AS (SELECT label, count FROM cc WHERE minority),
+     mj AS (SELECT label, count FROM cc WHERE NOT minority),
+     ranked AS (
+       SELECT l.review_id, l.label,
+              row_number() OVER (ORDER BY {sql_common.keyed_u('sample', 'l.review_id')}, l.review_id) AS r
+       FROM l, mj WHERE l.label = mj.label)
+SELECT l.review_id, l.label FROM l, mn WHERE l.label = mn.label
+UNION ALL
+SELECT ranked.review_id, ranked.label FROM ranked, mn WHERE ranked.r <= mn.count
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT review_id, CASE WHEN {sql_common.keyed_u('split')} < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM ({sql_common.COMPLETE_REVIEWS}) c
+"""
+
+TRAIN_VALID_TEST_SPLIT_SQL = f"SELECT review_id, split FROM ({sql_common.SPLIT_ROWS}) s"
+
+ASSIGN_FOLDS_SQL = f"""
+SELECT review_id, CAST(floor(3 * {sql_common.keyed_u('fold')}) AS INTEGER) AS fold
+FROM ({sql_common.SPLIT_ROWS}) s WHERE split = 'train'
+"""
+
+_COMPLETE_TOKENS = f"""
+SELECT review_id, {sql_common.BINARY_LABEL} AS label, {sql_common.filtered()} AS filtered
+FROM ({sql_common.COMPLETE_REVIEWS}) c
+"""
+
+TOP_TERMS_BY_SENTIMENT_SQL = f"""
+SELECT label, CAST(rank AS INTEGER) AS rank, term, count FROM (
+  SELECT label, term, count, row_number() OVER (PARTITION BY label ORDER BY count DESC, term) AS rank
+  FROM (SELECT label, term, count(*) AS count
+        FROM (SELECT label, unnest(filtered) AS term FROM ({_COMPLETE_TOKENS}) t) e
+        GROUP BY label, term) c) r
+WHERE rank <= 20
+"""
+
+FIT_VOCABULARY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, term) - 1 AS INTEGER) AS index, term, count FROM (
+  SELECT term, count(*) AS count
+  FROM (SELECT unnest(filtered) AS term FROM ({sql_common.SPLIT_ROWS}) s WHERE split = 'train') e
+  GROUP BY term ORDER BY count DESC, term LIMIT 10000) v
+"""
+
+COUNT_VECTORS_SQL = f"""
+WITH rows AS (SELECT row_number() OVER () AS rid, review_id, filtered FROM ({_COMPLETE_TOKENS}) t),
+     toks AS (SELECT rid, review_id, unnest(filtered) AS term FROM rows)
+SELECT toks.review_id, v.index, CAST(count(*) AS DOUBLE) AS count
+FROM toks JOIN ({FIT_VOCABULARY_SQL}) v ON v.term = toks.term
+GROUP BY toks.rid, toks.review_id, v.index
+"""
+
+
+def _bucket_sql(terms: str) -> str:
+    """MurmurHash3 x86 32 (seed 42) of each ASCII term, non-negative modulo 10,000."""
+    return f"""
+WITH terms AS ({terms}),
+a AS (SELECT term, length(term) AS n, list_transform(range(0, length(term), 4), lambda i:
+        (list_sum(list_transform(range(least(4, length(term) - i)), lambda j: ascii(substr(term, i + j + 1, 1))::HUGEINT << (8 * j)))
+         * 3432918353) % 4294967296) AS ks FROM terms),
+b AS (SELECT term, n, list_transform(ks, lambda k: ((((k << 15) | (k >> 17)) % 4294967296) * 461845907) % 4294967296) AS ks FROM a),
+c AS (SELECT term, xor(xor(list_reduce(list_prepend(42::HUGEINT, ks[1:n // 4]), lambda h, k:
+        ((((xor(h, k) << 13) | (xor(h, k) >> 19)) % 4294967296) * 5 + 3864292196) % 4294967296),
+        coalesce(ks[n // 4 + 1], 0)), n) AS h FROM b),
+d AS (SELECT term, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM c),
+e AS (SELECT term, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM d),
+f AS (SELECT term, xor(h, h >> 16) AS h FROM e)
+SELECT term, CAST(((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) % 10000 + 10000) % 10000 AS INT) AS bucket FROM f
+"""
+
+
+_ROW_TERMS = f"""
+SELECT rid, review_id, unnest(filtered) AS term
+FROM (SELECT row_number() OVER () AS rid, review_id, filtered FROM ({_COMPLETE_TOKENS}) t) r
+"""
+
+HASHING_TF_SQL = f"""
+WITH rt AS ({_ROW_TERMS}),
+     bk AS ({_bucket_sql("SELECT DISTINCT term FROM rt")})
+SELECT rt.review_id, bk.bucket, CAST(count(*) AS DOUBLE) AS count
+FROM rt JOIN bk ON bk.term = rt.term GROUP BY rt.rid, rt.review_id, bk.bucket
+"""
+
+FIT_IDF_SQL = f"""
+WITH tr AS (SELECT row_number() OVER () AS rid, filtered FROM ({sql_common.SPLIT_ROWS}) s WHERE split = 'train'),
+     rt AS (SELECT rid, unnest(filtered) AS term FROM tr),
+     bk AS ({_bucket_sql("SELECT DISTINCT term FROM rt")}),
+     df AS (SELECT bucket, count(DISTINCT rid) AS doc_freq FROM rt JOIN bk ON bk.term = rt.term GROUP BY bucket),
+     n AS (SELECT count(*) AS n FROM tr)
+SELECT CAST(g.bucket AS INTEGER) AS bucket, CAST(coalesce(df.doc_freq, 0) AS BIGINT) AS doc_freq,
+       ln((n.n + 1.0) / (coalesce(df.doc_freq, 0) + 1.0)) AS idf
+FROM (SELECT range AS bucket FROM range(10000)) g CROSS JOIN n LEFT JOIN df ON df.bucket = g.bucket
+"""
+
+TFIDF_VECTORS_SQL = f"""
+SELECT h.review_id, h.bucket, h.count * i.idf AS weight
+FROM ({HASHING_TF_SQL}) h JOIN ({FIT_IDF_SQL}) i ON i.bucket = h.bucket
+"""
