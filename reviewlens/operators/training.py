@@ -68,11 +68,16 @@ def svm(max_iter: int = 100, reg_param: float = 0.01) -> LinearSVC:
     )
 
 
-def svm_grid(estimator: LinearSVC) -> list:
+def svm_grid(
+    estimator: LinearSVC,
+    max_iter_grid: list[int] | None = None,
+    reg_param_grid: list[float] | None = None,
+) -> list:
+    """Parameter maps with maximum iterations as the outer and regularisation as the inner loop."""
     return (
         ParamGridBuilder()
-        .addGrid(estimator.maxIter, MAX_ITER_GRID)
-        .addGrid(estimator.regParam, REG_PARAM_GRID)
+        .addGrid(estimator.maxIter, max_iter_grid or MAX_ITER_GRID)
+        .addGrid(estimator.regParam, reg_param_grid or REG_PARAM_GRID)
         .build()
     )
 
@@ -115,6 +120,8 @@ def tune_svm(
     feature_stages: list,
     folds: int = NUM_FOLDS,
     parallelism: int = PARALLELISM,
+    max_iter_grid: list[int] | None = None,
+    reg_param_grid: list[float] | None = None,
 ) -> TunedModel:
     """Cross-validate the SVM grid on keyed folds and refit the best setting on all of ``train``.
 
@@ -122,7 +129,7 @@ def tune_svm(
     best mean F1 wins; on a tie the earlier grid entry wins.
     """
     estimator = svm()
-    grid = svm_grid(estimator)
+    grid = svm_grid(estimator, max_iter_grid, reg_param_grid)
     pipeline = Pipeline(stages=[*feature_stages, estimator])
     with_folds = assign_folds(train, folds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
