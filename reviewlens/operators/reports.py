@@ -54,21 +54,11 @@ def business_sentiment_counts(scored: DataFrame) -> DataFrame:
     return scored.groupBy("business_id", "sentiment").count()
 
 
-def top_businesses(
-    scored_counts: DataFrame, businesses: DataFrame, sentiment: str, k: int = 10
-) -> DataFrame:
-    """The ``k`` businesses with the most reviews of ``sentiment``, named.
-
-    The top ``k`` count groups are chosen first (ties by business_id, NULL
-    first) and only then joined to businesses, so NULL or unknown ids leave
-    gaps and a business stored twice appears twice.  The chosen side holds at
-    most ``k`` rows, so it is the one broadcast.
-    """
+def _top_named(per_business: DataFrame, businesses: DataFrame, k: int) -> DataFrame:
     top = (
-        scored_counts.where(F.col("sentiment") == sentiment)
+        per_business.where(F.col("count") > 0)
         .orderBy(F.desc("count"), F.asc_nulls_first("business_id"))
         .limit(k)
-        .select("business_id", "count")
     )
     names = businesses.select("business_id", F.col("name").alias("business_name"))
     return (
@@ -78,12 +68,46 @@ def top_businesses(
     )
 
 
+def top_businesses(
+    scored_counts: DataFrame, businesses: DataFrame, sentiment: str, k: int = 10
+) -> DataFrame:
+    """The ``k`` businesses with the most reviews of ``sentiment``, from per-business counts.
+
+    ``scored_counts`` is :func:`business_sentiment_counts`.  The top ``k``
+    groups are chosen first (ties by business_id, NULL first) and only then
+    joined to businesses, so NULL or unknown ids leave gaps and a business
+    stored twice appears twice.  The chosen side holds at most ``k`` rows, so
+    it is the one broadcast.
+    """
+    per_business = scored_counts.groupBy("business_id").agg(
+        F.sum(F.when(F.col("sentiment") == sentiment, F.col("count")).otherwise(0))
+        .cast("bigint")
+        .alias("count")
+    )
+    return _top_named(per_business, businesses, k)
+
+
+def top_businesses_by_sentiment(
+    scored: DataFrame, businesses: DataFrame, sentiment: str, k: int = 10
+) -> DataFrame:
+    """As :func:`top_businesses`, straight from scored reviews in one aggregation.
+
+    The label is counted with a conditional aggregate rather than a filter, so
+    the optimizer has no predicate on the computed sentiment to push below
+    the aggregation into the scoring scan.
+    """
+    per_business = scored.groupBy("business_id").agg(
+        F.count(F.when(F.col("sentiment") == sentiment, 1)).alias("count")
+    )
+    return _top_named(per_business, businesses, k)
+
+
 def top_positive_businesses(scored: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
-    return top_businesses(business_sentiment_counts(scored), businesses, "positive", k)
+    return top_businesses_by_sentiment(scored, businesses, "positive", k)
 
 
 def top_negative_businesses(scored: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
-    return top_businesses(business_sentiment_counts(scored), businesses, "negative", k)
+    return top_businesses_by_sentiment(scored, businesses, "negative", k)
 
 
 def join_reviews_businesses(scored: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -7,8 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.sources import read_businesses, read_lemmas, read_lexicon, read_reviews, table_path
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than the session's parallelism over more tasks.
+
+    A Parquet file written as one row group scans as one task, which would run
+    all the per-review text work on one core.  Large inputs already scan as
+    many splits and pass through unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_reviews(spark, table_path(data_dir, "reviews"))
+    return spread(read_reviews(spark, table_path(data_dir, "reviews")))
 
 
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:
