@@ -43,7 +43,7 @@ def validation_reason() -> Column:
     stars = F.col("stars")
     return (
         F.when(text.isNull(), "null_text")
-        .when(F.regexp_replace(text, "[ \t\r\n]", "") == "", "blank_text")
+        .when(F.btrim(text, F.lit(" \t\r\n")) == "", "blank_text")
         .when(stars.isNull(), "null_stars")
         .when(~stars.isin(STAR_GRID), "off_grid_stars")
         .when(F.col("business_id").isNull(), "null_business")

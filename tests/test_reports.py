@@ -113,3 +113,17 @@ def test_preview_ranks(spark):
     df = spark.createDataFrame([("b",), ("a",), ("a",), ("c",)], "review_id string")
     got = [(r["rank"], r.review_id) for r in reports.preview(df, 3).collect()]
     assert got == [(1, "a"), (2, "a"), (3, "b")]
+
+
+@pytest.mark.parametrize("k", [3, 2000])
+def test_top_k_per_group_both_strategies(spark, k):
+    from reviewlens.operators.ranking import top_k_per_group
+
+    rows = [(g, f"t{i:04d}", (i * 7919) % 101) for g in (0, 1) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, term string, count int")
+    got = top_k_per_group(df, ["g"], [F.desc("count"), F.asc("term")], k, "term").collect()
+    for g in (0, 1):
+        want = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:k]
+        mine = sorted([r for r in got if r.g == g], key=lambda r: r["rank"])
+        assert [(r.term, r["count"]) for r in mine] == [(t, c) for _, t, c in want]
+        assert [r["rank"] for r in mine] == list(range(1, k + 1))
