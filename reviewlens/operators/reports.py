@@ -217,3 +217,47 @@ def preview(df: DataFrame, n: int = 20, order_by: str = "review_id", columns: li
     head = df.select(*cols).orderBy(F.asc_nulls_first(order_by)).limit(n)
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_first(order_by)))
     return head.select(rank.cast("int").alias("rank"), *cols)
+
+
+def sentiment_by_star_rating(scored: DataFrame) -> DataFrame:
+    """Per stored star rating (NULL and off-grid values included): label counts and mean p_positive.
+
+    Shows how far the text scorer agrees with what reviewers rated.
+    """
+    return scored.groupBy("stars").agg(
+        F.count("*").alias("reviews"),
+        *[F.count(F.when(F.col("sentiment") == s, 1)).alias(s) for s in ("positive", "neutral", "negative")],
+        F.avg("p_positive").alias("mean_p_positive"),
+    )
+
+
+def business_rating_agreement(scored: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per known business: its overall stars against its reviews' stars and positive share.
+
+    Reviews are aggregated per business before the join, so a hot business
+    is combined map-side; businesses are taken once per id.
+    """
+    per_business = (
+        scored.where(F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.avg("stars").alias("mean_review_stars"),
+            (F.count(F.when(F.col("sentiment") == "positive", 1)) / F.count("*")).alias("positive_share"),
+        )
+    )
+    info = businesses.select("business_id", "name", F.col("stars").alias("business_stars")).dropDuplicates(
+        ["business_id"]
+    )
+    return per_business.join(info, "business_id", "inner").select(
+        "business_id", "name", "business_stars", "reviews", "mean_review_stars", "positive_share"
+    )
+
+
+def reviewer_activity(scored: DataFrame) -> DataFrame:
+    """Per reviewer: reviews written, distinct businesses reviewed and positive share."""
+    return scored.groupBy("user_id").agg(
+        F.count("*").alias("reviews"),
+        F.count_distinct("business_id").alias("businesses"),
+        (F.count(F.when(F.col("sentiment") == "positive", 1)) / F.count("*")).alias("positive_share"),
+    )

@@ -178,6 +178,22 @@ def lexicon_f1_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_f1_from_counts(per_state, [0, 1, 2], group_by=["state"]).select("state", "rows", "f1")
 
 
+def sentiment_by_star_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorer label counts and mean p_positive per stored star rating."""
+    return reports.sentiment_by_star_rating(scored_reviews(spark, data_dir))
+
+
+def business_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known business's overall stars against its reviews' stars and positive share."""
+    return reports.business_rating_agreement(scored_reviews(spark, data_dir), tables.businesses(spark, data_dir))
+
+
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, distinct businesses and positive share per reviewer."""
+    scored = scored_reviews(spark, data_dir, ["review_id", "user_id", "business_id", "stars"])
+    return reports.reviewer_activity(scored)
+
+
 # Reference SQL (DuckDB over the same tables) stating what each report returns.
 
 READ_REVIEWS_SQL = "SELECT * FROM reviews"
@@ -313,3 +329,27 @@ GROUP BY b.state, p.label, p.prediction
     [0, 1, 2],
     group="state",
 )
+
+SENTIMENT_BY_STAR_RATING_SQL = f"""
+SELECT stars, count(*) AS reviews,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       avg(p_positive) AS mean_p_positive
+FROM ({sql_common.SCORED_LABELLED}) s GROUP BY stars
+"""
+
+BUSINESS_RATING_AGREEMENT_SQL = f"""
+SELECT b.business_id, b.name, b.business_stars, count(*) AS reviews, avg(s.stars) AS mean_review_stars,
+       count(*) FILTER (WHERE s.sentiment = 'positive') / count(*) AS positive_share
+FROM ({sql_common.SCORED_LABELLED}) s
+JOIN (SELECT DISTINCT business_id, name, stars AS business_stars FROM businesses) b
+  ON b.business_id = s.business_id
+GROUP BY b.business_id, b.name, b.business_stars
+"""
+
+REVIEWER_ACTIVITY_SQL = f"""
+SELECT user_id, count(*) AS reviews, count(DISTINCT business_id) AS businesses,
+       count(*) FILTER (WHERE sentiment = 'positive') / count(*) AS positive_share
+FROM ({sql_common.SCORED_LABELLED}) s GROUP BY user_id
+"""

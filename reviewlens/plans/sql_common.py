@@ -52,7 +52,7 @@ TERNARY_LABEL = (
 )
 
 SCORED = f"""
-SELECT r.review_id, r.business_id, r.stars, r.date,
+SELECT r.review_id, r.user_id, r.business_id, r.stars, r.date,
        CAST(len(list_filter(regexp_extract_all(lower(r.text), '[a-z]+'),
             lambda t: list_contains(lx.pos, t))) AS BIGINT) AS positive_hits,
        CAST(len(list_filter(regexp_extract_all(lower(r.text), '[a-z]+'),

@@ -54,6 +54,9 @@ CASES = {
     "confusion_matrix": (reporting.confusion_matrix, reporting.CONFUSION_MATRIX_SQL),
     "weighted_f1": (reporting.weighted_f1, reporting.WEIGHTED_F1_SQL),
     "lexicon_f1_by_state": (reporting.lexicon_f1_by_state, reporting.LEXICON_F1_BY_STATE_SQL),
+    "sentiment_by_star_rating": (reporting.sentiment_by_star_rating, reporting.SENTIMENT_BY_STAR_RATING_SQL),
+    "business_rating_agreement": (reporting.business_rating_agreement, reporting.BUSINESS_RATING_AGREEMENT_SQL),
+    "reviewer_activity": (reporting.reviewer_activity, reporting.REVIEWER_ACTIVITY_SQL),
     "pretrained_sentiment_job": (jobs.pretrained_sentiment_job, jobs.SCORING_METRICS_SQL),
     "write_metrics_csv": (jobs.write_metrics_csv, jobs.SCORING_METRICS_SQL),
     "majority_baseline_f1": (modeling.majority_baseline_f1, modeling.MAJORITY_BASELINE_F1_SQL),
