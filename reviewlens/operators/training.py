@@ -33,6 +33,11 @@ from reviewlens.operators.features import (
 )
 from reviewlens.operators.sampling import assign_folds, train_valid_test_split, undersample
 
+# Rows per partition of a training set: enough work per task that each solver
+# iteration is not dominated by task scheduling, small enough to spread a
+# large training set over the whole cluster.
+ROWS_PER_TRAINING_PARTITION = 50_000
+
 # The tuning grid: maximum iterations (outer) by regularisation (inner).
 MAX_ITER_GRID = [10, 100, 1000]
 REG_PARAM_GRID = [0.01, 0.1]
@@ -61,6 +66,28 @@ def training_rows(reviews: DataFrame, keep_text: bool = False) -> DataFrame:
     return train_valid_test_split(complete.select(*cols))
 
 
+def sized_for_fitting(
+    df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION
+) -> tuple[DataFrame, DataFrame]:
+    """Persist a training set and give it one partition per ``rows_per_partition`` rows.
+
+    Every solver iteration is a job over all partitions, so a small training
+    set split into many partitions pays task scheduling on every iteration,
+    while a large one must still spread over the cluster.  The row count runs
+    once over the persisted rows; shrinking uses ``coalesce`` (no shuffle).
+    Returns ``(sized, persisted)``; unpersist ``persisted`` when done.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    target = max(1, -(-rows // rows_per_partition))
+    current = cached.rdd.getNumPartitions()
+    if target < current:
+        return cached.coalesce(target), cached
+    if target > current:
+        return cached.repartition(target), cached
+    return cached, cached
+
+
 def svm(max_iter: int = 100, reg_param: float = 0.01) -> LinearSVC:
     """Hinge-loss linear SVM with intercept and per-feature standardisation."""
     return LinearSVC(
@@ -131,7 +158,7 @@ def tune_svm(
     estimator = svm()
     grid = svm_grid(estimator, max_iter_grid, reg_param_grid)
     pipeline = Pipeline(stages=[*feature_stages, estimator])
-    with_folds = assign_folds(train, folds).persist(StorageLevel.MEMORY_AND_DISK)
+    with_folds, persisted = sized_for_fitting(assign_folds(train, folds))
     try:
         cv = CrossValidator(
             estimator=pipeline,
@@ -143,7 +170,7 @@ def tune_svm(
         )
         fitted = cv.fit(with_folds)
     finally:
-        with_folds.unpersist()
+        persisted.unpersist()
     settings = [(pm[estimator.maxIter], pm[estimator.regParam]) for pm in grid]
     metrics = [float(m) for m in fitted.avgMetrics]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))

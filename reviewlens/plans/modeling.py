@@ -11,8 +11,7 @@ from __future__ import annotations
 import threading
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +59,11 @@ def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the TF-IDF SVM (regParam 0.01, 100 iterations) on balanced training rows."""
-    train = training.balanced_train(prepared_rows(spark, data_dir))
-    from pyspark.ml import Pipeline
-
-    model = Pipeline(stages=[*training.tfidf_features(), training.svm(100, 0.01)]).fit(train)
+    train, persisted = training.sized_for_fitting(training.balanced_train(prepared_rows(spark, data_dir)))
+    try:
+        model = Pipeline(stages=[*training.tfidf_features(), training.svm(100, 0.01)]).fit(train)
+    finally:
+        persisted.unpersist()
     return training.svm_coefficients(spark, model)
 
 
@@ -98,7 +98,7 @@ def majority_baseline_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out weighted F1 of the count SVM, the TF-IDF SVM and the majority baseline."""
-    rows = prepared_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepared_rows(spark, data_dir)
     held_out = rows.where(F.col("split").isin("validation", "test"))
     majority = majority_label_of(rows.where(F.col("split") == "train"))
     predictions = [
@@ -123,8 +123,13 @@ def persist_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     row for row; a difference is an error.
     """
     rows = prepared_rows(spark, data_dir, keep_text=True)
-    train = training.balanced_train(rows).select("review_id", "text", "label")
-    model = training.text_to_prediction_pipeline().fit(train)
+    train, persisted = training.sized_for_fitting(
+        training.balanced_train(rows).select("review_id", "text", "label")
+    )
+    try:
+        model = training.text_to_prediction_pipeline().fit(train)
+    finally:
+        persisted.unpersist()
     path = new_output_dir(spark, "sentiment_model")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
@@ -147,8 +152,14 @@ def _embedding_logistic_weights(spark: SparkSession, data_dir: str) -> tuple[np.
     """Weights of a logistic model on review embeddings, fitted on the training rows."""
     rows = prepared_rows(spark, data_dir, keep_text=True).where(F.col("split") == "train")
     embedded = scoring.embed_documents(rows.select("review_id", "text", "label"))
+    train, persisted = training.sized_for_fitting(
+        embedded.select(array_to_vector("embedding").alias("features"), "label")
+    )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    fitted = lr.fit(embedded.withColumn("features", array_to_vector("embedding")))
+    try:
+        fitted = lr.fit(train)
+    finally:
+        persisted.unpersist()
     return fitted.coefficients.toArray(), float(fitted.intercept)
 
 
