@@ -39,8 +39,9 @@ def test_long_form_vectors_sum_to_token_counts(spark):
 
 def test_svm_beats_majority_and_survives_reload(spark, reviews, tmp_path):
     rows = training.training_rows(reviews, keep_text=True).select("review_id", "text", "label", "split")
-    train = training.balanced_train(rows)
-    model = training.text_to_prediction_pipeline(max_iter=50).fit(train.select("text", "label"))
+    train, persisted = training.sized_for_fitting(training.balanced_train(rows).select("text", "label"))
+    model = training.text_to_prediction_pipeline(max_iter=50).fit(train)
+    persisted.unpersist()
     path = str(tmp_path / "model")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
