@@ -14,6 +14,8 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, Ty
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.arrays import explode_array
+
 NUM_HASH_FEATURES = 10_000
 DEFAULT_VOCABULARY_SIZE = 10_000
 
@@ -22,7 +24,7 @@ _VECTOR_JSON = "struct<type:tinyint,size:int,indices:array<int>,values:array<dou
 
 def term_counts(tokens: DataFrame, tokens_col: str = "filtered") -> DataFrame:
     """Total occurrences of each term across all rows (partial aggregation per task)."""
-    return tokens.select(F.explode(tokens_col).alias("term")).groupBy("term").count()
+    return explode_array(tokens, tokens_col, "term").groupBy("term").count()
 
 
 def fit_vocabulary(
@@ -90,7 +92,7 @@ def vector_entries(df: DataFrame, vector_col: str, index_name: str, value_name:
     parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), f"struct<v:{_VECTOR_JSON}>")["v"]
     indices = F.coalesce(parsed["indices"], F.sequence(F.lit(0), parsed["size"] - 1))
     entries = F.arrays_zip(indices.alias("i"), parsed["values"].alias("x"))
-    return df.select(*keep, F.explode(entries).alias("_e")).select(
+    return explode_array(df, entries, "_e", keep).select(
         *keep,
         F.col("_e.i").cast("int").alias(index_name),
         F.col("_e.x").cast("double").alias(value_name),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import lemmatize_with_map
+from reviewlens.operators.arrays import posexplode_array
 
 # Dictionaries up to this many entries are inlined into the plan as a map literal.
 MAX_INLINE_ENTRIES = 100_000
@@ -36,7 +37,7 @@ def lemmatize(
 
     rows = df.withColumn("_row", F.monotonically_increasing_id())
     mapped = (
-        rows.select("_row", F.posexplode(tokens_col).alias("_pos", "word"))
+        posexplode_array(rows, tokens_col, "_pos", "word", ["_row"])
         .join(dictionary.select("word", "lemma"), "word", "left")
         .groupBy("_row")
         .agg(F.sort_array(F.collect_list(F.struct("_pos", F.coalesce("lemma", "word").alias("t")))).alias("_pairs"))

@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import SENTIMENTS
+from reviewlens.operators.arrays import explode_array
 
 
 def explode_categories(businesses: DataFrame) -> DataFrame:
     """One row per listed category, split at every ", "; empty pieces are kept."""
-    return businesses.where(F.col("categories").isNotNull()).select(
-        "business_id", F.explode(F.split(F.col("categories"), ", ", -1)).alias("category")
+    return explode_array(
+        businesses.where(F.col("categories").isNotNull()),
+        F.split(F.col("categories"), ", ", -1),
+        "category",
+        ["business_id"],
     )
 
 
@@ -166,13 +170,9 @@ def business_sentiment_summary(scored: DataFrame, businesses: DataFrame) -> Data
 
 def category_sentiment_counts(scored: DataFrame, businesses: DataFrame) -> DataFrame:
     """Scored reviews per (category, sentiment); a review counts once per category of its business."""
-    categories = (
-        businesses.where(F.col("categories").isNotNull())
-        .dropDuplicates(["business_id"])
-        .select(
-            "business_id",
-            F.explode(F.array_distinct(F.split(F.col("categories"), ", ", -1))).alias("category"),
-        )
+    listed = businesses.where(F.col("categories").isNotNull()).dropDuplicates(["business_id"])
+    categories = explode_array(
+        listed, F.array_distinct(F.split(F.col("categories"), ", ", -1)), "category", ["business_id"]
     )
     per_business = business_sentiment_counts(scored).where(F.col("business_id").isNotNull())
     return (

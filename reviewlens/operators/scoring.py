@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from reviewlens.functions.labels import sentiment_from_probability
+from reviewlens.operators.arrays import explode_array
 from reviewlens.functions.text import clean_text, letter_terms, remove_stop_words, tokenize
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -75,7 +76,7 @@ def lexicon_hits(
 
     rows = df.withColumn("_row", F.monotonically_increasing_id())
     hits = (
-        rows.select("_row", F.explode(letter_terms(text_col)).alias("term"))
+        explode_array(rows, letter_terms(text_col), "term", ["_row"])
         .join(lexicon.select("term", "polarity"), "term")
         .groupBy("_row")
         .agg(

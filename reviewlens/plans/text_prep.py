@@ -9,6 +9,7 @@ from reviewlens.functions.labels import binary_label as binary_label_of
 from reviewlens.functions.labels import ternary_label as ternary_label_of
 from reviewlens.functions.text import clean_text, expand_contractions as expand, remove_stop_words as drop_stops, tokenize
 from reviewlens.operators import approx, features, lemmas, sampling
+from reviewlens.operators.arrays import explode_array
 from reviewlens.operators.cleaning import drop_incomplete
 from reviewlens.operators.ranking import top_k_per_group
 from reviewlens.operators.training import filtered_tokens, training_rows
@@ -99,12 +100,7 @@ def _complete_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
-    counts = (
-        _complete_tokens(spark, data_dir)
-        .select("label", F.explode("filtered").alias("term"))
-        .groupBy("label", "term")
-        .count()
-    )
+    counts = explode_array(_complete_tokens(spark, data_dir), "filtered", "term", ["label"]).groupBy("label", "term").count()
     top = top_k_per_group(counts, ["label"], [F.desc("count"), F.asc("term")], k, salt_col="term")
     return top.select("label", "rank", "term", F.col("count").cast("bigint"))
 
