@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import binary_label, encode_sentiment, sentiment_from_probability, ternary_label
 from reviewlens.operators import scoring

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.functions.keyed import keyed_uniform
 from reviewlens.operators import sampling

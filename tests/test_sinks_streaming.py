@@ -3,7 +3,6 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.operators import reports, scoring
 from reviewlens.sources import read_metrics_csv, read_reviews, table_path, write_single_csv
