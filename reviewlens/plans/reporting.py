@@ -196,13 +196,13 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB over the same tables) stating what each report returns.
 
-READ_REVIEWS_SQL = "SELECT * FROM reviews"
+READ_REVIEWS_SQL = f"SELECT {sql_common.REVIEW_COLUMNS} FROM reviews"
 
 READ_BUSINESSES_SQL = "SELECT * FROM businesses"
 
-DROP_INCOMPLETE_REVIEWS_SQL = sql_common.COMPLETE_REVIEWS
+DROP_INCOMPLETE_REVIEWS_SQL = f"SELECT {sql_common.REVIEW_COLUMNS} FROM ({sql_common.COMPLETE_REVIEWS}) c"
 
-DEDUPLICATE_REVIEWS_SQL = "SELECT DISTINCT * FROM reviews"
+DEDUPLICATE_REVIEWS_SQL = f"SELECT DISTINCT {sql_common.REVIEW_COLUMNS} FROM reviews"
 
 PREVIEW_REVIEWS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY review_id) AS INTEGER) AS rank, review_id, business_id, stars, text

@@ -46,6 +46,12 @@ WHERE review_id IS NOT NULL AND user_id IS NOT NULL AND business_id IS NOT NULL
   AND cool IS NOT NULL AND text IS NOT NULL AND date IS NOT NULL
 """
 
+# Review columns as stored, with the event time as a UTC timestamp without zone.
+REVIEW_COLUMNS = (
+    "review_id, user_id, business_id, stars, useful, funny, cool, text, "
+    "CAST(date AT TIME ZONE 'UTC' AS TIMESTAMP) AS date"
+)
+
 BINARY_LABEL = "CAST(CASE WHEN stars IN (1, 1.5, 2, 2.5, 3) THEN 0 ELSE 1 END AS INTEGER)"
 TERNARY_LABEL = (
     "CAST(CASE WHEN stars IN (1, 1.5, 2) THEN 0 WHEN stars IN (2.5, 3, 3.5) THEN 1 ELSE 2 END AS INTEGER)"

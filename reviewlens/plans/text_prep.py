@@ -195,7 +195,7 @@ FROM (SELECT label, count(*) AS count FROM ({_LABELLED_COMPLETE}) l GROUP BY lab
 """
 
 SAMPLE_REVIEWS_SQL = f"""
-SELECT * FROM ({sql_common.COMPLETE_REVIEWS}) c WHERE {sql_common.keyed_u('sample')} < 0.1
+SELECT {sql_common.REVIEW_COLUMNS} FROM ({sql_common.COMPLETE_REVIEWS}) c WHERE {sql_common.keyed_u('sample')} < 0.1
 """
 
 UNDERSAMPLE_MAJORITY_SQL = f"""
