@@ -58,6 +58,29 @@ def business_sentiment_counts(scored: DataFrame) -> DataFrame:
     return scored.groupBy("business_id", "sentiment").count()
 
 
+def label_counts_per_business(scored: DataFrame) -> DataFrame:
+    """One row per business_id (NULL one row): reviews and a count column per label.
+
+    This is the compact table every business, state and category report is
+    built from.  The aggregation is partial per task, so a hot business is
+    combined map-side, and its output is hash-partitioned by business_id, so
+    a sort-merge join with businesses needs no second shuffle of this side.
+    """
+    return scored.groupBy("business_id").agg(
+        F.count("*").alias("reviews"),
+        *[F.count(F.when(F.col("sentiment") == s, 1)).alias(s) for s in SENTIMENTS],
+    )
+
+
+def _long_form(wide: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., sentiment, count) rows with count at least 1 from per-label columns."""
+    return (
+        wide.unpivot(keys, SENTIMENTS, "sentiment", "count")
+        .where(F.col("count") > 0)
+        .select(*keys, "sentiment", F.col("count").cast("bigint"))
+    )
+
+
 def _top_named(per_business: DataFrame, businesses: DataFrame, k: int) -> DataFrame:
     top = (
         per_business.where(F.col("count") > 0)
@@ -65,53 +88,37 @@ def _top_named(per_business: DataFrame, businesses: DataFrame, k: int) -> DataFr
         .limit(k)
     )
     names = businesses.select("business_id", F.col("name").alias("business_name"))
+    # At most k rows per stored copy of a business: sort them in one task
+    # rather than range-partitioning them.
     return (
         names.join(F.broadcast(top), "business_id", "inner")
         .select("business_id", "business_name", "count")
-        .orderBy(F.desc("count"), F.asc("business_id"))
+        .coalesce(1)
+        .sortWithinPartitions(F.desc("count"), F.asc("business_id"))
     )
 
 
-def top_businesses(
-    scored_counts: DataFrame, businesses: DataFrame, sentiment: str, k: int = 10
-) -> DataFrame:
-    """The ``k`` businesses with the most reviews of ``sentiment``, from per-business counts.
+def top_businesses(label_counts: DataFrame, businesses: DataFrame, sentiment: str, k: int = 10) -> DataFrame:
+    """The ``k`` businesses with the most reviews of ``sentiment``, named.
 
-    ``scored_counts`` is :func:`business_sentiment_counts`.  The top ``k``
+    ``label_counts`` is :func:`label_counts_per_business`.  The top ``k``
     groups are chosen first (ties by business_id, NULL first) and only then
     joined to businesses, so NULL or unknown ids leave gaps and a business
     stored twice appears twice.  The chosen side holds at most ``k`` rows, so
-    it is the one broadcast.
+    it is the one broadcast.  Labels are counted with conditional aggregates
+    rather than a filter, so the optimizer has no predicate on the computed
+    sentiment to push below the aggregation into the scoring scan.
     """
-    per_business = scored_counts.groupBy("business_id").agg(
-        F.sum(F.when(F.col("sentiment") == sentiment, F.col("count")).otherwise(0))
-        .cast("bigint")
-        .alias("count")
-    )
-    return _top_named(per_business, businesses, k)
-
-
-def top_businesses_by_sentiment(
-    scored: DataFrame, businesses: DataFrame, sentiment: str, k: int = 10
-) -> DataFrame:
-    """As :func:`top_businesses`, straight from scored reviews in one aggregation.
-
-    The label is counted with a conditional aggregate rather than a filter, so
-    the optimizer has no predicate on the computed sentiment to push below
-    the aggregation into the scoring scan.
-    """
-    per_business = scored.groupBy("business_id").agg(
-        F.count(F.when(F.col("sentiment") == sentiment, 1)).alias("count")
-    )
+    per_business = label_counts.select("business_id", F.col(sentiment).alias("count"))
     return _top_named(per_business, businesses, k)
 
 
 def top_positive_businesses(scored: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
-    return top_businesses_by_sentiment(scored, businesses, "positive", k)
+    return top_businesses(label_counts_per_business(scored), businesses, "positive", k)
 
 
 def top_negative_businesses(scored: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
-    return top_businesses_by_sentiment(scored, businesses, "negative", k)
+    return top_businesses(label_counts_per_business(scored), businesses, "negative", k)
 
 
 def join_reviews_businesses(scored: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -121,18 +128,32 @@ def join_reviews_businesses(scored: DataFrame, businesses: DataFrame) -> DataFra
     ).select("review_id", "business_id", "state", "sentiment")
 
 
-def state_sentiment_counts(scored: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Joined reviews per (state, sentiment), computed from per-business counts."""
-    per_business = business_sentiment_counts(scored).where(F.col("business_id").isNotNull())
+def state_label_counts(label_counts: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per state as stored (NULL one group): a count column per label, 0 where absent.
+
+    A business stored in k identical rows counts its reviews k times, as the
+    row-level join does.
+    """
     return (
-        per_business.join(businesses.select("business_id", "state"), "business_id", "inner")
-        .groupBy("state", "sentiment")
-        .agg(F.sum("count").cast("bigint").alias("count"))
+        label_counts.where(F.col("business_id").isNotNull())
+        .join(businesses.select("business_id", "state"), "business_id", "inner")
+        .groupBy("state")
+        .agg(*[F.sum(s).cast("bigint").alias(s) for s in SENTIMENTS])
     )
 
 
+def state_sentiment_table(scored: DataFrame, businesses: DataFrame) -> DataFrame:
+    """One row per state with fixed negative, neutral and positive columns."""
+    return state_label_counts(label_counts_per_business(scored), businesses)
+
+
+def state_sentiment_counts(scored: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Joined reviews per (state, sentiment), computed from per-business counts."""
+    return _long_form(state_sentiment_table(scored, businesses), ["state"])
+
+
 def state_sentiment_pivot(state_counts: DataFrame) -> DataFrame:
-    """One row per state with fixed negative, neutral and positive columns (0 when absent)."""
+    """Pivot long (state, sentiment, count) rows to fixed label columns (0 when absent)."""
     return (
         state_counts.groupBy("state")
         .pivot("sentiment", SENTIMENTS)
@@ -144,17 +165,7 @@ def state_sentiment_pivot(state_counts: DataFrame) -> DataFrame:
 
 def business_sentiment_summary(scored: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per known business: name, state, review count, counts per label and positive share."""
-    per_business = (
-        scored.where(F.col("business_id").isNotNull())
-        .groupBy("business_id")
-        .agg(
-            F.count("*").alias("reviews"),
-            *[
-                F.count(F.when(F.col("sentiment") == s, 1)).alias(s)
-                for s in ("positive", "neutral", "negative")
-            ],
-        )
-    )
+    per_business = label_counts_per_business(scored).where(F.col("business_id").isNotNull())
     names = businesses.select("business_id", "name", "state").dropDuplicates(["business_id"])
     return per_business.join(names, "business_id", "inner").select(
         "business_id",
@@ -174,12 +185,13 @@ def category_sentiment_counts(scored: DataFrame, businesses: DataFrame) -> DataF
     categories = explode_array(
         listed, F.array_distinct(F.split(F.col("categories"), ", ", -1)), "category", ["business_id"]
     )
-    per_business = business_sentiment_counts(scored).where(F.col("business_id").isNotNull())
-    return (
+    per_business = label_counts_per_business(scored).where(F.col("business_id").isNotNull())
+    per_category = (
         per_business.join(categories, "business_id", "inner")
-        .groupBy("category", "sentiment")
-        .agg(F.sum("count").cast("bigint").alias("count"))
+        .groupBy("category")
+        .agg(*[F.sum(s).alias(s) for s in SENTIMENTS])
     )
+    return _long_form(per_category, ["category"])
 
 
 def utc_month(ts_col: str, session_time_zone: str) -> F.Column:

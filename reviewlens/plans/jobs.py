@@ -7,6 +7,7 @@ folder of tables and writes under a fresh folder in the shared root.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,13 +106,22 @@ def pretrained_sentiment(
     write_table(scoring.score_reviews(reviews, scorer, threshold), scored_path)
     scored = spark.read.parquet(scored_path)
 
-    counts = reports.business_sentiment_counts(scored)
-    top_positive = reports.top_businesses(counts, businesses, "positive")
-    top_negative = reports.top_businesses(counts, businesses, "negative")
-    pivot = reports.state_sentiment_pivot(reports.state_sentiment_counts(scored, businesses))
-    write_table(top_positive, f"{out_dir}/top_positive_businesses")
-    write_table(top_negative, f"{out_dir}/top_negative_businesses")
-    write_table(pivot, f"{out_dir}/state_sentiment_pivot")
+    # One compact row per business feeds all three reports.
+    per_business = reports.label_counts_per_business(scored).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(
+            reports.top_businesses(per_business, businesses, "positive"),
+            f"{out_dir}/top_positive_businesses",
+        )
+        write_table(
+            reports.top_businesses(per_business, businesses, "negative"),
+            f"{out_dir}/top_negative_businesses",
+        )
+        write_table(
+            reports.state_label_counts(per_business, businesses), f"{out_dir}/state_sentiment_pivot"
+        )
+    finally:
+        per_business.unpersist()
 
     labelled = scored.select(
         ternary_label("stars").alias("label"), encode_sentiment("sentiment").alias("prediction")

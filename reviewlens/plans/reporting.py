@@ -120,7 +120,7 @@ def state_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_sentiment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.state_sentiment_pivot(state_sentiment_counts(spark, data_dir))
+    return reports.state_sentiment_table(scored_reviews(spark, data_dir), tables.businesses(spark, data_dir))
 
 
 def business_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

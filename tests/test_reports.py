@@ -39,6 +39,9 @@ def test_pivot_fills_zero_and_sums(spark):
     pivot = reports.state_sentiment_pivot(reports.state_sentiment_counts(scored, biz))
     got = {r.state: (r.negative, r.neutral, r.positive) for r in pivot.collect()}
     assert got == {"PA": (0, 0, 2), "NY": (1, 0, 0)}
+    direct = reports.state_sentiment_table(scored, biz)
+    assert {r.state: (r.negative, r.neutral, r.positive) for r in direct.collect()} == got
+    assert sorted(map(tuple, reports.state_sentiment_counts(scored, biz).collect())) == [("NY", "negative", 1), ("PA", "positive", 2)]
 
 
 def test_duplicated_business_rows_repeat_matches(spark):
