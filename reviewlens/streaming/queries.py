@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.operators import scoring
 from reviewlens.sources.schemas import REVIEW_SCHEMA
-from reviewlens.sources.sinks import is_file
+from reviewlens.sources.sinks import child_names, is_file
 
 THRESHOLD = 0.7
 
@@ -100,10 +100,19 @@ def start_state_counts(
 
 
 def latest_state_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The most recently published per-state counts."""
-    published = spark.read.parquet(output_path)
-    last = published.agg(F.max("batch_id")).first()[0]
-    return published.where(F.col("batch_id") == last).drop("batch_id")
+    """The most recently published per-state counts.
+
+    The newest version is found by listing the version folders, so reading it
+    never scans the older versions.
+    """
+    versions = [
+        int(name.split("=", 1)[1])
+        for name in child_names(spark, output_path)
+        if name.startswith("batch_id=") and name.split("=", 1)[1].isdigit()
+    ]
+    if not versions:
+        raise FileNotFoundError(f"no published counts under {output_path}")
+    return spark.read.parquet(f"{output_path}/batch_id={max(versions)}")
 
 
 def start_monthly_counts(
