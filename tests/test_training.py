@@ -72,3 +72,18 @@ def test_count_features_fit_per_fold(spark, reviews):
         rows.where("split = 'train'"), training.count_features(5), max_iter_grid=[5], reg_param_grid=[0.01]
     )
     assert len(tuned.model.stages[0].vocabulary) == 5
+
+
+def test_vocabulary_only_sees_training_rows(spark, sf0001):
+    from reviewlens.plans import tables, text_prep
+
+    vocab = {r.term for r in text_prep.fit_vocabulary(spark, sf0001).collect()}
+    rows = training.training_rows(tables.reviews(spark, sf0001))
+    train_terms = {
+        r.term for r in rows.where("split = 'train'").select(F.explode("filtered").alias("term")).distinct().collect()
+    }
+    held_out_only = {
+        r.term for r in rows.where("split <> 'train'").select(F.explode("filtered").alias("term")).distinct().collect()
+    } - train_terms
+    assert vocab <= train_terms
+    assert held_out_only and not (vocab & held_out_only)
