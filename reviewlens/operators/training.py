@@ -10,10 +10,11 @@ one distributed gradient aggregation over cached, blockified instances.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer, StopWordsRemover
@@ -124,6 +125,66 @@ def f1_evaluator() -> MulticlassClassificationEvaluator:
     )
 
 
+class FeaturesThenSvm(Estimator):
+    """Feature stages followed by an SVM, with the features fitted once for many SVM settings.
+
+    Cross-validation asks for one model per parameter setting on each fold.
+    A plain pipeline would refit the feature stages (vocabulary, IDF weights)
+    for every setting; this estimator fits them once per fold on that fold's
+    training part and fits the SVM for each setting on the same features.
+    The feature vectors are not persisted here: the SVM caches its own
+    blockified instances for its iterations, which is what each iteration
+    reads.
+    """
+
+    def __init__(self, feature_stages: list, svc: LinearSVC):
+        super().__init__()
+        self.feature_stages = feature_stages
+        self.svc = svc
+
+    def _features(self, dataset: DataFrame) -> tuple[PipelineModel, DataFrame]:
+        feature_model = Pipeline(stages=self.feature_stages).fit(dataset)
+        return feature_model, feature_model.transform(dataset).select("features", "label")
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        feature_model, vectors = self._features(dataset)
+        return PipelineModel(stages=[*feature_model.stages, self.svc.fit(vectors)])
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps):
+        feature_model, vectors = self._features(dataset)
+
+        def fit_one(index: int) -> PipelineModel:
+            svm_model = self.svc.fit(vectors, paramMaps[index])
+            return PipelineModel(stages=[*feature_model.stages, svm_model])
+
+        return _IndexedFits(fit_one, len(paramMaps))
+
+    def copy(self, extra=None):
+        """A copy whose SVM carries ``extra`` (settings chosen by the search)."""
+        return FeaturesThenSvm(self.feature_stages, self.svc.copy(extra or {}))
+
+
+class _IndexedFits:
+    """Thread-safe iterator of ``(index, model)``; each ``next`` fits one setting."""
+
+    def __init__(self, fit_one, count: int):
+        self._fit_one = fit_one
+        self._count = count
+        self._next = 0
+        self._lock = threading.Lock()
+
+    def __iter__(self):
+        return self
+
+    def __next__(self):
+        with self._lock:
+            index = self._next
+            if index >= self._count:
+                raise StopIteration
+            self._next += 1
+        return index, self._fit_one(index)
+
+
 @dataclass
 class TunedModel:
     """Outcome of a grid search: per-setting mean F1 and the refitted winner."""
@@ -157,7 +218,7 @@ def tune_svm(
     """
     estimator = svm()
     grid = svm_grid(estimator, max_iter_grid, reg_param_grid)
-    pipeline = Pipeline(stages=[*feature_stages, estimator])
+    pipeline = FeaturesThenSvm(feature_stages, estimator)
     with_folds, persisted = sized_for_fitting(assign_folds(train, folds))
     try:
         cv = CrossValidator(
