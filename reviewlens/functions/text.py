@@ -80,8 +80,13 @@ def _sql_literal(value: str) -> str:
 
 
 def tokenize(clean: str | Column) -> Column:
-    """Split cleaned text into its maximal letter runs, dropping empty pieces."""
-    return F.filter(F.split(_col(clean), NON_ALPHA_RUN), lambda t: t != "")
+    """Split cleaned text into its maximal letter runs, dropping empty pieces.
+
+    Cleaned text holds only a-z and single spaces, so splitting at each space
+    (a literal split, no regex) and dropping the empty pieces at the ends gives
+    exactly its letter runs.
+    """
+    return F.array_remove(F.split(_col(clean), " "), "")
 
 
 def letter_terms(text: str | Column) -> Column:
