@@ -8,14 +8,16 @@ from reviewlens.sources import read_businesses, read_lemmas, read_lexicon, read_
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer splits than the session's parallelism over more tasks.
+    """Spread a scan that would leave most task slots idle over more tasks.
 
     A Parquet file written as one row group scans as one task, which would run
-    all the per-review text work on one core.  Large inputs already scan as
-    many splits and pass through unchanged, so no shuffle is added at scale.
+    all the per-review text work on one core.  Only a scan with fewer splits
+    than half the session's parallelism is repartitioned; large inputs scan as
+    many splits and pass through unchanged, so no shuffle of raw text is added
+    at scale.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() * 2 <= target:
         return df.repartition(target)
     return df
 
