@@ -53,6 +53,12 @@ def test_svm_beats_majority_and_survives_reload(spark, reviews, tmp_path):
     p = rows.where("label = 1").count() / rows.count()
     assert f1 > 2 * p * p / (1 + p)
 
+    from reviewlens.operators.scoring import svm_scorer
+
+    scored = svm_scorer(reloaded)(rows.select("review_id", "text")).join(before, "review_id")
+    assert scored.where((F.col("p_positive") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
+    assert "rawPrediction" not in scored.columns
+
 
 def test_tuning_picks_best_with_earliest_tie(spark, reviews):
     rows = training.training_rows(reviews)
