@@ -9,6 +9,7 @@ application runs).
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -101,11 +102,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = prepared_rows(spark, data_dir)
     held_out = rows.where(F.col("split").isin("validation", "test"))
     majority = majority_label_of(rows.where(F.col("split") == "train"))
+    # The two grid searches are independent; run them side by side (each
+    # still fits two settings at a time).
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        count_future = pool.submit(tuned_model, spark, data_dir, "count")
+        tfidf_future = pool.submit(tuned_model, spark, data_dir, "tfidf")
+        count_model, tfidf_model = count_future.result().model, tfidf_future.result().model
     predictions = [
-        training.predict(tuned_model(spark, data_dir, "count").model, held_out)
+        training.predict(count_model, held_out)
         .select("split", "label", F.col("prediction").cast("int").alias("prediction"))
         .withColumn("model", F.lit("count_svm")),
-        training.predict(tuned_model(spark, data_dir, "tfidf").model, held_out)
+        training.predict(tfidf_model, held_out)
         .select("split", "label", F.col("prediction").cast("int").alias("prediction"))
         .withColumn("model", F.lit("tfidf_svm")),
         held_out.select("split", "label", F.lit(majority).alias("prediction")).withColumn(
