@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import binary_label as binary_label_of
 from reviewlens.functions.labels import ternary_label as ternary_label_of
-from reviewlens.functions.text import clean_text, expand_contractions as expand, remove_stop_words as drop_stops, tokenize
+from reviewlens.functions import text
 from reviewlens.operators import approx, features, lemmas, sampling
 from reviewlens.operators.arrays import explode_array
 from reviewlens.operators.cleaning import drop_incomplete
@@ -24,20 +24,22 @@ def _with_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_text(spark, data_dir).select("review_id", expand("text").alias("expanded"))
+    return _with_text(spark, data_dir).select("review_id", text.expand_contractions("text").alias("expanded"))
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_text(spark, data_dir).select("review_id", clean_text("text").alias("clean"))
+    return _with_text(spark, data_dir).select("review_id", text.clean_text("text").alias("clean"))
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_text(spark, data_dir).select("review_id", tokenize(clean_text("text")).alias("tokens"))
+    return _with_text(spark, data_dir).select(
+        "review_id", text.tokenize(text.clean_text("text")).alias("tokens")
+    )
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_text(spark, data_dir).select(
-        "review_id", drop_stops(tokenize(clean_text("text"))).alias("filtered")
+        "review_id", filtered_tokens("text").alias("filtered")
     )
 
 
