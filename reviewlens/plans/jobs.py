@@ -15,7 +15,7 @@ from reviewlens.functions.labels import encode_sentiment, ternary_label
 from reviewlens.operators import cleaning, reports, scoring, training
 from reviewlens.operators.evaluation import weighted_f1
 from reviewlens.plans import reporting, sql_common, tables
-from reviewlens.plans.modeling import prepared_rows, tuned_model
+from reviewlens.plans.modeling import model_rows, tuned_model
 from reviewlens.session import new_output_dir
 from reviewlens.sources import read_metrics_csv, write_single_csv, write_table
 from reviewlens.sources.sinks import path_exists
@@ -181,10 +181,18 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SVM jobs
 
 
-def _svm_job(spark: SparkSession, data_dir: str, kind: str, names: tuple[str, str, str], out_dir: str) -> DataFrame:
+def _svm_job(
+    spark: SparkSession,
+    data_dir: str,
+    kind: str,
+    names: tuple[str, str, str],
+    out_dir: str,
+    balance: str = "train",
+) -> DataFrame:
     _claim(spark, out_dir)
-    tuned = tuned_model(spark, data_dir, kind)
-    held_out = prepared_rows(spark, data_dir).where(F.col("split").isin("validation", "test"))
+    tuned = tuned_model(spark, data_dir, kind, balance=balance)
+    rows = model_rows(spark, data_dir, balance if kind == "tfidf" else "train")
+    held_out = rows.where(F.col("split").isin("validation", "test"))
     predictions = training.predict(tuned.model, held_out).select(
         "review_id", "split", "label", F.col("prediction").cast("double")
     )
@@ -210,11 +218,15 @@ def count_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tfidf_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the TF-IDF SVM on balanced training rows; report parameters and test F1."""
+def tfidf_svm_job(spark: SparkSession, data_dir: str, balance: str = "train") -> DataFrame:
+    """Tune the TF-IDF SVM on balanced training rows; report parameters and test F1.
+
+    ``balance="all"`` balances before the split instead (see
+    :func:`reviewlens.plans.modeling.model_rows`).
+    """
     return _svm_job(
         spark, data_dir, "tfidf", ("best_tfidf_regParam", "best_tfidf_maxIter", "tfidf_f1_score"),
-        new_output_dir(spark, "tfidf_svm"),
+        new_output_dir(spark, "tfidf_svm"), balance,
     )
 
 

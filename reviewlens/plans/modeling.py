@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import scoring, training
 from reviewlens.operators.evaluation import majority_baseline, majority_label_of, weighted_f1
 from reviewlens.operators.features import DEFAULT_VOCABULARY_SIZE
+from reviewlens.operators.sampling import undersample
 from reviewlens.plans import sql_common, tables
 from reviewlens.session import new_output_dir
 
@@ -33,15 +34,38 @@ def prepared_rows(spark: SparkSession, data_dir: str, keep_text: bool = False) -
     return training.training_rows(tables.reviews(spark, data_dir), keep_text)
 
 
-def tuned_model(spark: SparkSession, data_dir: str, kind: str, vocabulary_size: int = DEFAULT_VOCABULARY_SIZE) -> training.TunedModel:
+def model_rows(spark: SparkSession, data_dir: str, balance: str = "train") -> DataFrame:
+    """Rows a model is trained and evaluated on.
+
+    ``balance="train"`` (the default) leaves validation and test rows as they
+    are and balances only what the model trains on.  ``balance="all"``
+    balances every complete review before the split, so validation and test
+    rows are balanced too, which is the older order of the steps and scores a
+    model on a class mix it will not meet in production.
+    """
+    rows = prepared_rows(spark, data_dir)
+    if balance == "all":
+        return undersample(rows, "label")
+    if balance != "train":
+        raise ValueError(f"balance must be 'train' or 'all', not {balance!r}")
+    return rows
+
+
+def tuned_model(
+    spark: SparkSession,
+    data_dir: str,
+    kind: str,
+    vocabulary_size: int = DEFAULT_VOCABULARY_SIZE,
+    balance: str = "train",
+) -> training.TunedModel:
     """The tuned ``'tfidf'`` (balanced training rows) or ``'count'`` SVM, fitted once per application."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, vocabulary_size)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, vocabulary_size, balance)
     with _lock:
         if key in _tuned:
             return _tuned[key]
-    rows = prepared_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, balance if kind == "tfidf" else "train")
     if kind == "tfidf":
-        train = training.balanced_train(rows)
+        train = training.balanced_train(rows) if balance == "train" else rows.where(F.col("split") == "train")
         stages = training.tfidf_features()
     elif kind == "count":
         train = rows.where(F.col("split") == "train")

@@ -93,3 +93,16 @@ def test_vocabulary_only_sees_training_rows(spark, sf0001):
     } - train_terms
     assert vocab <= train_terms
     assert held_out_only and not (vocab & held_out_only)
+
+
+def test_balance_before_split_option(spark, sf0001):
+    from reviewlens.plans import modeling
+
+    default = modeling.model_rows(spark, sf0001)
+    balanced = modeling.model_rows(spark, sf0001, balance="all")
+    counts = {r.label: r["count"] for r in balanced.groupBy("label").count().collect()}
+    minority = min(r["count"] for r in default.groupBy("label").count().collect())
+    assert min(counts.values()) == minority
+    assert {r.split for r in balanced.select("split").distinct().collect()} == {"train", "validation", "test"}
+    with pytest.raises(ValueError):
+        modeling.model_rows(spark, sf0001, balance="some")
