@@ -1,10 +1,12 @@
 """Command line: run a job on input paths and write its tables under an output folder.
 
-    spark-submit -m reviewlens score   --reviews R --businesses B --lexicon L --out O
-    spark-submit -m reviewlens profile --reviews R --businesses B --out O
-    spark-submit -m reviewlens validate --reviews R --businesses B --out O
+    python -m reviewlens score    --reviews R --businesses B --lexicon L --out O
+    python -m reviewlens profile  --reviews R --businesses B --out O
+    python -m reviewlens validate --reviews R --businesses B --out O
     python -m reviewlens query NAME --data FOLDER [--show N]
 
+On a cluster: spark-submit --py-files reviewlens.zip reviewlens/__main__.py ...
+
 Inputs are Parquet or JSON Lines (by extension).  The output folder must not
 exist; every job refuses to overwrite.
 """
