@@ -73,31 +73,43 @@ def undersample_exact(
 
     Majority rows are taken in order of their keyed draw, then key.  Instead of
     ranking a whole class in one task, the cut is found from two histograms of
-    the 32-bit draw (high ``bits``, then low bits inside the boundary bucket),
-    each at most ``2**bits`` rows.  Only rows sharing the exact boundary draw
-    are ranked, and the draw is uniform, so that group stays tiny.
+    the 32-bit draw: high ``bits`` per class (which also gives the class
+    counts, so one pass serves both), then low bits inside the boundary
+    bucket.  Each has at most ``2**bits`` rows per class.  Only rows sharing
+    the exact boundary draw are ranked, and the draw is uniform, so that group
+    stays tiny.
     """
-    (min_label, min_count), (maj_label, _) = _minority_and_majority(df, label)
     low_bits = 32 - bits
     with_h = df.withColumn("_h", keyed_hash(purpose, key))
-    majority = with_h.where(F.col(label) == maj_label)
+    high = F.shiftright(F.col("_h"), low_bits)
+    hist = with_h.groupBy(F.col(label).alias("_label"), high.alias("b")).count().collect()
+
+    totals: dict = {}
+    for r in hist:
+        totals[r["_label"]] = totals.get(r["_label"], 0) + r["count"]
+    if len(totals) != 2:
+        raise ValueError(
+            f"balancing needs exactly two classes in '{label}', found {len(totals)}: "
+            + ", ".join(f"{k}={v}" for k, v in sorted(totals.items(), key=lambda kv: str(kv[0])))
+        )
+    # The smaller class is the minority; on a tie the smaller label is.
+    (min_label, min_count), (maj_label, _) = sorted(totals.items(), key=lambda kv: (kv[1], kv[0]))
 
     def boundary(counts: list, need: int) -> tuple[int, int]:
         """Bucket where the running count reaches ``need`` and the rows before it."""
         before = 0
-        for bucket, n in counts:
+        for bucket, n in sorted(counts):
             if before + n >= need:
                 return bucket, before
             before += n
         raise AssertionError("majority class smaller than minority class")
 
-    high = F.shiftright(F.col("_h"), low_bits)
-    hist = majority.groupBy(high.alias("b")).count().orderBy("b").collect()
-    hi_bucket, before_hi = boundary([(r["b"], r["count"]) for r in hist], min_count)
+    hi_bucket, before_hi = boundary([(r["b"], r["count"]) for r in hist if r["_label"] == maj_label], min_count)
 
+    majority = with_h.where(F.col(label) == maj_label)
     in_bucket = majority.where(high == hi_bucket)
     low = F.col("_h") - F.shiftleft(F.lit(hi_bucket).cast("bigint"), low_bits)
-    hist_lo = in_bucket.groupBy(low.alias("b")).count().orderBy("b").collect()
+    hist_lo = in_bucket.groupBy(low.alias("b")).count().collect()
     need = min_count - before_hi
     lo_bucket, before_lo = boundary([(r["b"], r["count"]) for r in hist_lo], need)
 
