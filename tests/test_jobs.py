@@ -58,3 +58,31 @@ def test_spread_and_training_partitions(spark, sf0001):
         assert sized.count() == reviews.count()
     finally:
         persisted.unpersist()
+
+
+def test_validation_job_quarantines_and_passes(spark, sf0001, tmp_path):
+    out = str(tmp_path / "validation")
+    reviews = tables.reviews(spark, sf0001)
+    passing, quarantine = jobs.validate(reviews, tables.businesses(spark, sf0001), out)
+    assert passing.count() + quarantine.count() == reviews.count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == quarantine.count()
+    assert passing.columns == reviews.columns
+    with pytest.raises(FileExistsError):
+        jobs.validate(reviews, tables.businesses(spark, sf0001), out)
+
+
+def test_command_line_scoring(spark, sf0001, tmp_path, capsys):
+    from reviewlens.__main__ import main
+
+    out = str(tmp_path / "cli")
+    main([
+        "score",
+        "--reviews", f"{sf0001}/reviews.parquet",
+        "--businesses", f"{sf0001}/businesses.parquet",
+        "--lexicon", f"{sf0001}/sentiment_lexicon.parquet",
+        "--out", out,
+    ])
+    assert "f1_score" in capsys.readouterr().out
+    assert len(data_files(spark, f"{out}/metrics")) == 1
+    main(["query", "state_sentiment_pivot", "--data", sf0001, "--show", "3"])
+    assert "positive" in capsys.readouterr().out
