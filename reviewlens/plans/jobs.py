@@ -75,6 +75,7 @@ def profile(reviews: DataFrame, businesses: DataFrame, out_dir: str) -> DataFram
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile both inputs; writes the category and state tables and returns the metrics."""
     return profile(
         tables.reviews(spark, data_dir),
         tables.businesses(spark, data_dir),
@@ -170,6 +171,7 @@ def validate(reviews: DataFrame, businesses: DataFrame, out_dir: str) -> tuple[D
 
 
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine unusable reviews with their first failing reason; returns the quarantine."""
     _, quarantine = validate(
         tables.reviews(spark, data_dir),
         tables.businesses(spark, data_dir),

@@ -52,18 +52,22 @@ def preview_reviews(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
 
 
 def explode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed category of each business record (split at ", ", empty pieces kept)."""
     return reports.explode_categories(tables.businesses(spark, data_dir))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each exact category string is listed across business records, most first."""
     return reports.category_counts(tables.businesses(spark, data_dir))
 
 
 def businesses_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business records per state as stored (NULL one group), most first."""
     return reports.businesses_by_state(tables.businesses(spark, data_dir))
 
 
 def reviews_of_unknown_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose business id matches no business record; the inner joins drop them."""
     return reports.reviews_of_unknown_businesses(
         tables.reviews(spark, data_dir), tables.businesses(spark, data_dir)
     )
@@ -78,10 +82,12 @@ def score_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with text labelled positive, neutral or negative by the lexicon scorer."""
     return scored_reviews(spark, data_dir)
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's raw text as one document span for the scoring stages."""
     return scoring.assemble_documents(tables.reviews(spark, data_dir))
 
 
@@ -92,50 +98,59 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored reviews per business id and label, unknown and NULL ids included."""
     return reports.business_sentiment_counts(scored_reviews(spark, data_dir))
 
 
 def top_positive_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten businesses with the most positive reviews, by raw count, named."""
     return reports.top_positive_businesses(
         scored_reviews(spark, data_dir), tables.businesses(spark, data_dir)
     )
 
 
 def top_negative_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten businesses with the most negative reviews, by raw count, named."""
     return reports.top_negative_businesses(
         scored_reviews(spark, data_dir), tables.businesses(spark, data_dir)
     )
 
 
 def join_reviews_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored review with its business's state."""
     return reports.join_reviews_businesses(
         scored_reviews(spark, data_dir), tables.businesses(spark, data_dir)
     )
 
 
 def state_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined reviews per state and label."""
     return reports.state_sentiment_counts(
         scored_reviews(spark, data_dir), tables.businesses(spark, data_dir)
     )
 
 
 def state_sentiment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per state with fixed negative, neutral and positive counts."""
     return reports.state_sentiment_table(scored_reviews(spark, data_dir), tables.businesses(spark, data_dir))
 
 
 def business_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known business: name, state, label counts and positive share."""
     return reports.business_sentiment_summary(
         scored_reviews(spark, data_dir), tables.businesses(spark, data_dir)
     )
 
 
 def category_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored reviews per business category and label."""
     return reports.category_sentiment_counts(
         scored_reviews(spark, data_dir), tables.businesses(spark, data_dir)
     )
 
 
 def monthly_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored reviews per UTC month of writing and label."""
     scored = scored_reviews(spark, data_dir, ["review_id", "business_id", "stars", "date"])
     return reports.monthly_sentiment_counts(scored)
 
@@ -150,10 +165,12 @@ def labelled_predictions(scored: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-derived three-class labels against the scorer's labels."""
     return confusion_counts(labelled_predictions(scored_reviews(spark, data_dir)))
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted F1 of the scorer against star-derived three-class labels."""
     return weighted_f1_of(labelled_predictions(scored_reviews(spark, data_dir)), [0, 1, 2]).select("f1")
 
 

@@ -24,26 +24,31 @@ def _with_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased review text with contractions expanded."""
     return _with_text(spark, data_dir).select("review_id", text.expand_contractions("text").alias("expanded"))
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned text the classifiers read."""
     return _with_text(spark, data_dir).select("review_id", text.clean_text("text").alias("clean"))
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word tokens of each review's cleaned text."""
     return _with_text(spark, data_dir).select(
         "review_id", text.tokenize(text.clean_text("text")).alias("tokens")
     )
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens without English stop words, order and repeats kept."""
     return _with_text(spark, data_dir).select(
         "review_id", filtered_tokens("text").alias("filtered")
     )
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filtered tokens mapped to base forms with the lemma dictionary."""
     filtered = remove_stop_words(spark, data_dir)
     return lemmas.lemmatize(filtered, tables.lemmas(spark, data_dir), "filtered", "lemmas").select(
         "review_id", "lemmas"
@@ -51,10 +56,12 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-class label of every review's rating."""
     return tables.reviews(spark, data_dir).select("review_id", "stars", binary_label_of("stars").alias("label"))
 
 
 def ternary_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-class label of every review's rating."""
     return tables.reviews(spark, data_dir).select("review_id", "stars", ternary_label_of("stars").alias("label"))
 
 
@@ -64,32 +71,39 @@ def _labelled_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete reviews per two-class label, with the minority class marked."""
     return sampling.class_counts(_labelled_complete(spark, data_dir))
 
 
 def sample_reviews(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """A reproducible 10% Bernoulli sample of complete reviews."""
     return sampling.sample_rows(drop_incomplete(tables.reviews(spark, data_dir)), fraction)
 
 
 def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete reviews balanced by keyed sampling of the majority class."""
     return sampling.undersample(_labelled_complete(spark, data_dir)).select("review_id", "label")
 
 
 def undersample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete reviews balanced exactly: as many majority rows as minority rows."""
     return sampling.undersample_exact(_labelled_complete(spark, data_dir)).select("review_id", "label")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 80/20 train/test assignment of every complete review."""
     complete = drop_incomplete(tables.reviews(spark, data_dir)).select("review_id")
     return sampling.train_test_split(complete)
 
 
 def train_valid_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 64/16/20 train/validation/test assignment of every complete review."""
     complete = drop_incomplete(tables.reviews(spark, data_dir)).select("review_id")
     return sampling.train_valid_test_split(complete)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three cross-validation folds over the training reviews."""
     train = train_valid_test_split(spark, data_dir).where(F.col("split") == "train")
     return sampling.assign_folds(train).select("review_id", "fold")
 
@@ -102,6 +116,7 @@ def _complete_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
+    """The twenty most frequent cleaned terms of each two-class label."""
     counts = explode_array(_complete_tokens(spark, data_dir), "filtered", "term", ["label"]).groupBy("label", "term").count()
     top = top_k_per_group(counts, ["label"], [F.desc("count"), F.asc("term")], k, salt_col="term")
     return top.select("label", "rank", "term", F.col("count").cast("bigint"))
@@ -112,16 +127,19 @@ def _train_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str, size: int = features.DEFAULT_VOCABULARY_SIZE) -> DataFrame:
+    """The count-vector vocabulary learned from training reviews."""
     return features.fit_vocabulary(_train_tokens(spark, data_dir), size)
 
 
 def count_vectors(spark: SparkSession, data_dir: str, size: int = features.DEFAULT_VOCABULARY_SIZE) -> DataFrame:
+    """Vocabulary term counts of every complete review, in long form."""
     model = features.count_vectorizer_model(fit_vocabulary(spark, data_dir, size), "filtered", "cv")
     vectors = model.transform(_complete_tokens(spark, data_dir))
     return features.vector_entries(vectors, "cv", "index", "count", ["review_id"])
 
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed term counts (10,000 buckets) of every complete review, in long form."""
     vectors = features.hashing_tf("filtered", "tf").transform(_complete_tokens(spark, data_dir))
     return features.vector_entries(vectors, "tf", "bucket", "count", ["review_id"])
 
@@ -132,10 +150,12 @@ def _fitted_idf(spark: SparkSession, data_dir: str):
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse document frequency per hash bucket, learned from training reviews."""
     return features.idf_table(spark, _fitted_idf(spark, data_dir))
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weights of every complete review, in long form."""
     model = _fitted_idf(spark, data_dir)
     tf = features.hashing_tf("filtered", "tf").transform(_complete_tokens(spark, data_dir))
     vectors = model.transform(tf)
@@ -143,10 +163,12 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The most frequent cleaned terms across complete reviews."""
     return approx.frequent_terms(_complete_tokens(spark, data_dir), "filtered", k)
 
 
 def approx_distinct_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimates of the profile's distinct business id counts."""
     complete = drop_incomplete(tables.reviews(spark, data_dir))
     in_reviews = complete.agg(approx.approx_distinct("business_id").alias("value")).select(
         F.lit("distinct_business_ids_in_reviews").alias("metric"), "value"
