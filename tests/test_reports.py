@@ -130,3 +130,12 @@ def test_top_k_per_group_both_strategies(spark, k):
         mine = sorted([r for r in got if r.g == g], key=lambda r: r["rank"])
         assert [(r.term, r["count"]) for r in mine] == [(t, c) for _, t, c in want]
         assert [r["rank"] for r in mine] == list(range(1, k + 1))
+
+
+def test_reports_aggregate_reviews_before_the_business_join(spark):
+    biz = _businesses(spark, [("a", "A", "PA", "X"), ("b", "B", "NY", "Y")])
+    scored = _scored(spark, [("r1", "a", "positive"), ("r2", "a", "negative"), ("r3", "b", "neutral")])
+    for df in (reports.state_sentiment_table(scored, biz), reports.category_sentiment_counts(scored, biz)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        join_at = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin")) if i >= 0)
+        assert "partial_count" in plan[join_at:]
