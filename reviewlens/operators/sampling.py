@@ -75,9 +75,9 @@ def undersample_exact(
     ranking a whole class in one task, the cut is found from two histograms of
     the 32-bit draw: high ``bits`` per class (which also gives the class
     counts, so one pass serves both), then low bits inside the boundary
-    bucket.  Each has at most ``2**bits`` rows per class.  Only rows sharing
-    the exact boundary draw are ranked, and the draw is uniform, so that group
-    stays tiny.
+    bucket.  Each has at most ``2**bits`` rows per class.  Rows sharing the
+    exact boundary draw are settled by a per-id copy count, so even a review
+    delivered many times never lands whole in one task.
     """
     low_bits = 32 - bits
     with_h = df.withColumn("_h", keyed_hash(purpose, key))
@@ -116,13 +116,31 @@ def undersample_exact(
     cut = (hi_bucket << low_bits) + lo_bucket
     take_at_cut = need - before_lo
     below = with_h.where((F.col(label) == min_label) | ((F.col(label) == maj_label) & (F.col("_h") < cut)))
-    at_cut = (
-        majority.where(F.col("_h") == cut)
-        .withColumn("_r", F.row_number().over(Window.partitionBy("_h").orderBy(F.asc(key))))
-        .where(F.col("_r") <= take_at_cut)
-        .drop("_r")
-    )
-    return below.unionByName(at_cut).drop("_h")
+
+    # Rows at the cut share one 32-bit draw: a handful of review ids, but
+    # possibly many copies of one review.  Count copies per id (a partial
+    # aggregation, so no task holds a hot copy group), keep whole ids in
+    # key order, and rebuild the copies of the last, partly kept id from one
+    # representative row, since copies are identical.
+    at_cut_rows = majority.where(F.col("_h") == cut)
+    per_id = at_cut_rows.groupBy(F.col(key).alias("_id")).count().orderBy("_id").collect()
+    whole, partial, remaining = [], None, take_at_cut
+    for r in per_id:
+        if remaining <= 0:
+            break
+        if r["count"] <= remaining:
+            whole.append(r["_id"])
+            remaining -= r["count"]
+        else:
+            partial, remaining = (r["_id"], remaining), 0
+    kept = below
+    if whole:
+        kept = kept.unionByName(at_cut_rows.where(F.col(key).isin(whole)))
+    if partial:
+        one = at_cut_rows.where(F.col(key) == partial[0]).limit(1)
+        copies = one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(partial[1])))).drop("_copy")
+        kept = kept.unionByName(copies)
+    return kept.drop("_h")
 
 
 def train_test_split(df: DataFrame, train: float = 0.8, key: str = "review_id") -> DataFrame:

@@ -82,3 +82,22 @@ def test_undersample_exact_matches_brute_force(spark, labelled, bits):
 def test_folds_in_range(spark, labelled):
     folds = {r.fold for r in sampling.assign_folds(labelled).collect()}
     assert folds == {0, 1, 2}
+
+
+def test_undersample_exact_with_a_hot_copy_group_at_the_cut(spark):
+    # The majority review with the lowest draw is delivered 40 times, so the
+    # cut for a minority of 5 falls inside its copies.
+    ids = [f"m{i:03d}" for i in range(60)]
+    draws = {r.review_id: r.u for r in spark.createDataFrame([(i,) for i in ids], "review_id string")
+             .select("review_id", keyed_uniform("sample", "review_id").alias("u")).collect()}
+    hot = min(ids, key=lambda i: (draws[i], i))
+    rows = [(i, 1) for i in ids] + [(hot, 1)] * 39 + [(f"n{i}", 0) for i in range(5)]
+    df = spark.createDataFrame(rows, "review_id string, label int")
+    got = sorted(r.review_id for r in sampling.undersample_exact(df).collect())
+    assert got == sorted([f"n{i}" for i in range(5)] + [hot] * 5)
+    # A minority larger than the hot group takes all its copies and the next draws.
+    rows = [(i, 1) for i in ids] + [(hot, 1)] * 39 + [(f"n{i}", 0) for i in range(45)]
+    df = spark.createDataFrame(rows, "review_id string, label int")
+    majority = sorted([(draws[i], i) for i in ids] + [(draws[hot], hot)] * 39)[:45]
+    got = sorted(r.review_id for r in sampling.undersample_exact(df).where("label = 1").collect())
+    assert got == sorted(i for _, i in majority)
