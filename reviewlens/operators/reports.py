@@ -210,11 +210,15 @@ def monthly_sentiment_counts(scored: DataFrame, date_col: str = "date") -> DataF
 
 
 def reviews_of_unknown_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Reviews whose non-NULL business_id matches no business record."""
+    """Reviews whose non-NULL business_id matches no business record.
+
+    The business side is reduced to its distinct ids first (a partial
+    aggregation), so repeated business records never enlarge the join.
+    """
     return (
         reviews.where(F.col("business_id").isNotNull())
         .select("review_id", "business_id")
-        .join(businesses.select("business_id"), "business_id", "left_anti")
+        .join(businesses.select("business_id").distinct(), "business_id", "left_anti")
         .select("review_id", "business_id")
     )
 
