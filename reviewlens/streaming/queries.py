@@ -129,8 +129,10 @@ def start_monthly_counts(
     Each row's event time is the end of its month; the watermark trails the
     latest month end seen by ``allowed_lateness``.  A month is final, written
     once in append mode and dropped from state when the watermark passes its
-    end; reviews for a month that has already closed are too late and are not
-    counted.
+    end; reviews for a month that closed in an earlier micro-batch are too
+    late and are not counted (Spark judges lateness against the previous
+    micro-batch's watermark, so a review arriving in the very batch that
+    closes its month still counts).
     """
     tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
     scored = scoring.score_reviews(

@@ -102,3 +102,33 @@ def test_monthly_watermark_emits_closed_months_once(spark, sf0001, arriving, tmp
     full = {(r.month, r.sentiment): r["count"] for r in batch.collect()}
     assert emitted and all(emitted[k] <= full[k] for k in emitted)
     assert max(m for m, _ in emitted) < max(m for m, _ in full)
+
+
+def test_monthly_watermark_drops_reviews_for_closed_months(spark, tmp_path):
+    import datetime as dt
+
+    from reviewlens.sources.schemas import REVIEW_SCHEMA
+
+    lexicon = spark.createDataFrame([("great", 1)], "term string, polarity int")
+    inbox = tmp_path / "monthly_inbox"
+    inbox.mkdir()
+
+    def deliver(name, rows):
+        # Made-up reviews for the test: (id, written at, text).
+        data = [(rid, "u", "b", 5.0, 0, 0, 0, text, when) for rid, when, text in rows]
+        spark.createDataFrame(data, REVIEW_SCHEMA).coalesce(1).write.parquet(str(tmp_path / name))
+        part = next(p for p in (tmp_path / name).iterdir() if p.name.endswith(".parquet"))
+        part.rename(inbox / f"{name}.parquet")
+
+    jan, mar, apr, jun = (dt.datetime(2020, m, d) for m, d in ((1, 15), (3, 10), (4, 2), (6, 5)))
+    deliver("a", [("r1", jan, "great"), ("r2", jan, "great")])
+    deliver("b", [("r3", mar, "great")])
+    deliver("c", [("r4", apr, "great")])  # January closes in this micro-batch
+    deliver("d", [("r5", jan, "great")])  # written in January, arrives after January closed
+    deliver("e", [("r6", jun, "great")])
+    out, ck = str(tmp_path / "monthly_out"), str(tmp_path / "monthly_ck")
+    queries.start_monthly_counts(queries.review_stream(spark, str(inbox), 1), lexicon, out, ck).awaitTermination()
+    got = {(r.month, r.sentiment): r["count"] for r in spark.read.parquet(out).collect()}
+    assert got[("2020-01", "positive")] == 2
+    assert got[("2020-03", "positive")] == 1
+    assert ("2020-06", "positive") not in got
