@@ -3,6 +3,7 @@
     python -m reviewlens score    --reviews R --businesses B --lexicon L --out O
     python -m reviewlens profile  --reviews R --businesses B --out O
     python -m reviewlens validate --reviews R --businesses B --out O
+    python -m reviewlens train    --reviews R --out O [--kind count|tfidf] [--vocabulary-size N]
     python -m reviewlens query NAME --data FOLDER [--show N]
 
 On a cluster: spark-submit --py-files reviewlens.zip reviewlens/__main__.py ...
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,11 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--out", required=True)
     score.add_argument("--lexicon", required=True)
     score.add_argument("--threshold", type=float, default=0.7)
+    train = sub.add_parser("train", help="tune a sentiment classifier and report its held-out F1")
+    train.add_argument("--reviews", required=True)
+    train.add_argument("--out", required=True)
+    train.add_argument("--kind", choices=["count", "tfidf"], default="tfidf")
+    train.add_argument("--vocabulary-size", type=int, default=10_000)
     query = sub.add_parser("query", help="run one report over a folder of tables and print it")
     query.add_argument("name")
     query.add_argument("--data", required=True)
@@ -43,7 +50,8 @@ def _find_query(name: str):
 
     for module in (reporting, text_prep, jobs, modeling, streaming_runs):
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
+        # A module also holds the functions that it imports; only its own take a folder.
+        if callable(fn) and fn.__module__ == module.__name__ and list(signature(fn).parameters)[:2] == ["spark", "data_dir"]:
             return fn
     raise SystemExit(f"unknown query {name!r}")
 
@@ -59,6 +67,9 @@ def main(argv: list[str] | None = None) -> None:
         _find_query(args.name)(spark, args.data).show(args.show, truncate=False)
         return
     reviews = read_reviews(spark, args.reviews)
+    if args.command == "train":
+        jobs.train_sentiment_svm(reviews, args.out, args.kind, args.vocabulary_size).show(truncate=False)
+        return
     businesses = read_businesses(spark, args.businesses)
     if args.command == "score":
         scorer = scoring.lexicon_scorer(read_lexicon(spark, args.lexicon))

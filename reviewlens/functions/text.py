@@ -38,10 +38,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lowercase_text(text: str | Column) -> Column:
-    return F.lower(_col(text))
-
-
 def expand_contractions(
     text: str | Column, rules: list[tuple[str, str]] | None = None
 ) -> Column:
@@ -57,11 +53,6 @@ def strip_non_alpha(text: str | Column) -> Column:
     return F.regexp_replace(_col(text), NON_ALPHA_RUN, " ")
 
 
-def collapse_spaces(text: str | Column) -> Column:
-    """Collapse runs of spaces to one, without trimming."""
-    return F.regexp_replace(_col(text), " +", " ")
-
-
 def clean_text(text: str | Column, rules: list[tuple[str, str]] | None = None) -> Column:
     """The cleaned text the classifiers read (lower case, expanded, letters and single spaces)."""
     return strip_non_alpha(expand_contractions(text, rules))
@@ -126,10 +117,3 @@ def remove_stop_words(tokens: str | Column, stop_words: list[str] | None = None)
     """Drop tokens found, case-insensitively, in the stop-word list; keep order and repeats."""
     words = sorted({w.lower() for w in (stop_words or english_stop_words())})
     return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(words))
-
-
-def lemmatize_with_map(tokens: str | Column, lemma_map: Column) -> Column:
-    """Replace each token found in ``lemma_map`` (a map column) by its lemma."""
-    return F.transform(
-        _col(tokens), lambda t: F.coalesce(F.try_element_at(lemma_map, t), t)
-    )

@@ -37,8 +37,12 @@ REASONS = [
 ]
 
 
-def validation_reason() -> Column:
-    """First failing reason of a row, given a boolean ``_known_business`` column."""
+#: Unknown business ids that are sent to every task; about 30 MB.
+MAX_BROADCAST_IDS = 500_000
+
+
+def row_reason() -> Column:
+    """First failing reason that the row itself shows, NULL if there is none."""
     text = F.col("text")
     stars = F.col("stars")
     return (
@@ -47,29 +51,25 @@ def validation_reason() -> Column:
         .when(stars.isNull(), "null_stars")
         .when(~stars.isin(STAR_GRID), "off_grid_stars")
         .when(F.col("business_id").isNull(), "null_business")
-        .when(~F.col("_known_business"), "unknown_business")
     )
 
 
 def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split reviews into (passing rows, quarantined rows with ``reason``).
 
-    The business lookup is a left join against the distinct business ids, so a
+    Every reason but the last shows in the row itself.  For the last, the
+    distinct business ids of the reviews are reduced to those without a
+    business record, and reviews are matched against that short list of ids
+    alone, so a review of a known business is never joined to its record and a
     business stored twice never duplicates a review.  Passing rows keep the
     input columns unchanged; every input row lands in exactly one output.
     """
-    known = (
-        businesses.select("business_id")
-        .where(F.col("business_id").isNotNull())
-        .distinct()
-        .withColumn("_known_business", F.lit(True))
-    )
-    flagged = (
-        reviews.join(known, on="business_id", how="left")
-        .withColumn("_known_business", F.coalesce(F.col("_known_business"), F.lit(False)))
-        .withColumn("reason", validation_reason())
-        .drop("_known_business")
-    )
-    passing = flagged.where(F.col("reason").isNull()).select(*reviews.columns)
-    quarantine = flagged.where(F.col("reason").isNotNull()).select(*reviews.columns, "reason")
+    unknown = reviews.select("business_id").distinct().join(businesses.select("business_id"), "business_id", "left_anti")
+    if unknown.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
+        unknown = F.broadcast(unknown)  # longer lists are joined by a shuffle, with the same result
+    flagged = reviews.withColumn("reason", row_reason())
+    sound = flagged.where(F.col("reason").isNull()).drop("reason")
+    passing = sound.join(unknown, "business_id", "left_anti").select(*reviews.columns)
+    orphans = sound.join(unknown, "business_id", "left_semi").select(*reviews.columns, F.lit("unknown_business").alias("reason"))
+    quarantine = flagged.where(F.col("reason").isNotNull()).select(*reviews.columns, "reason").unionByName(orphans)
     return passing, quarantine

@@ -19,9 +19,6 @@ from reviewlens.operators.arrays import explode_array
 NUM_HASH_FEATURES = 10_000
 DEFAULT_VOCABULARY_SIZE = 10_000
 
-_VECTOR_JSON = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
 def term_counts(tokens: DataFrame, tokens_col: str = "filtered") -> DataFrame:
     """Total occurrences of each term across all rows (partial aggregation per task)."""
     return explode_array(tokens, tokens_col, "term").groupBy("term").count()
@@ -89,7 +86,7 @@ def vector_entries(df: DataFrame, vector_col: str, index_name: str, value_name:
 
     Sparse vectors give their stored entries; dense vectors give every entry.
     """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), f"struct<v:{_VECTOR_JSON}>")["v"]
+    parsed = F.unwrap_udt(vector_col)
     indices = F.coalesce(parsed["indices"], F.sequence(F.lit(0), parsed["size"] - 1))
     entries = F.arrays_zip(indices.alias("i"), parsed["values"].alias("x"))
     return explode_array(df, entries, "_e", keep).select(

@@ -5,51 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import lemmatize_with_map
-from reviewlens.operators.arrays import posexplode_array
+from reviewlens.functions.lookup import word_lookup
 
-# Dictionaries up to this many entries are inlined into the plan as a map literal.
-MAX_INLINE_ENTRIES = 100_000
 
-
-def lemmatize(
-    df: DataFrame,
-    dictionary: DataFrame,
-    tokens_col: str = "filtered",
-    output_col: str = "lemmas",
-    max_inline_entries: int = MAX_INLINE_ENTRIES,
-) -> DataFrame:
+def lemmatize(df: DataFrame, dictionary: DataFrame, tokens_col: str = "filtered", output_col: str = "lemmas") -> DataFrame:
     """Replace each token found in ``dictionary`` (word -> lemma) by its lemma.
 
-    Order and length are kept and unknown tokens pass through unchanged.  A
-    dictionary within the inline bound becomes a map literal looked up inside
-    one projection (no shuffle); a larger one is joined on the exploded
-    tokens and each row's array is rebuilt in position order.
+    Order and length are kept and unknown tokens pass through unchanged.  The
+    dictionary is looked up inside one projection, whatever its length.
     """
-    entries = dictionary.select("word", "lemma").limit(max_inline_entries + 1).collect()
-    if len(entries) <= max_inline_entries:
-        words = [r.word for r in entries]
-        lemmas = [r.lemma for r in entries]
-        if not words:
-            return df.withColumn(output_col, F.col(tokens_col))
-        lemma_map = F.map_from_arrays(F.array(*map(F.lit, words)), F.array(*map(F.lit, lemmas)))
-        return df.withColumn(output_col, lemmatize_with_map(tokens_col, lemma_map))
-
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    mapped = (
-        posexplode_array(rows, tokens_col, "_pos", "word", ["_row"])
-        .join(dictionary.select("word", "lemma"), "word", "left")
-        .groupBy("_row")
-        .agg(F.sort_array(F.collect_list(F.struct("_pos", F.coalesce("lemma", "word").alias("t")))).alias("_pairs"))
-        .select("_row", F.col("_pairs.t").alias(output_col))
-    )
-    return (
-        rows.join(mapped, "_row", "left")
-        .withColumn(
-            output_col,
-            F.when(F.col(tokens_col).isNull(), F.lit(None)).otherwise(
-                F.coalesce(F.col(output_col), F.array().cast("array<string>"))
-            ),
-        )
-        .drop("_row")
-    )
+    lemma_of = word_lookup({r.word: r.lemma for r in dictionary.select("word", "lemma").dropna().collect()})
+    return df.withColumn(output_col, F.transform(tokens_col, lambda token: F.coalesce(lemma_of(token), token)))

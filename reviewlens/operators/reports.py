@@ -48,11 +48,6 @@ def businesses_by_state(businesses: DataFrame) -> DataFrame:
     )
 
 
-def business_stars(businesses: DataFrame) -> DataFrame:
-    """The businesses' overall ratings."""
-    return businesses.select("stars")
-
-
 def business_sentiment_counts(scored: DataFrame) -> DataFrame:
     """Scored reviews per (business_id, sentiment); NULL and unknown ids included."""
     return scored.groupBy("business_id", "sentiment").count()
@@ -88,12 +83,12 @@ def _top_named(per_business: DataFrame, businesses: DataFrame, k: int) -> DataFr
         .limit(k)
     )
     names = businesses.select("business_id", F.col("name").alias("business_name"))
-    # At most k rows per stored copy of a business: sort them in one task
-    # rather than range-partitioning them.
+    # Only the few chosen rows move to one task to be sorted; the scan of
+    # businesses and the join before it stay parallel.
     return (
         names.join(F.broadcast(top), "business_id", "inner")
         .select("business_id", "business_name", "count")
-        .coalesce(1)
+        .repartition(1)
         .sortWithinPartitions(F.desc("count"), F.asc("business_id"))
     )
 

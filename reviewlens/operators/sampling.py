@@ -167,8 +167,3 @@ def train_valid_test_split(
 def assign_folds(df: DataFrame, folds: int = 3, key: str = "review_id") -> DataFrame:
     """Add ``fold`` = floor(folds * u('fold')), independent of the split draw."""
     return df.withColumn("fold", F.floor(F.lit(folds) * keyed_uniform("fold", key)).cast("int"))
-
-
-def union_classes(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Concatenate two tables by column name, keeping duplicates."""
-    return a.unionByName(b)

@@ -23,91 +23,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from reviewlens.functions.labels import sentiment_from_probability
+from reviewlens.functions.lookup import word_lookup
 from reviewlens.functions.text import clean_text, letter_terms, remove_stop_words, tokenize
-from reviewlens.operators.arrays import explode_array
 
 Scorer = Callable[[DataFrame], DataFrame]
 
-# Lexicons up to this many terms are inlined into the plan as a hashed IN-set;
-# larger ones are joined instead.
-MAX_INLINE_TERMS = 100_000
-
-
 def _sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def _lexicon_terms(lexicon: DataFrame, max_inline_terms: int) -> tuple[list[str], list[str]] | None:
-    """Positive and negative terms, or None when the lexicon is too large to inline."""
-    bounded = lexicon.select("term", "polarity").limit(max_inline_terms + 1).collect()
-    if len(bounded) > max_inline_terms:
-        return None
-    positive = sorted({r.term for r in bounded if r.polarity == 1})
-    negative = sorted({r.term for r in bounded if r.polarity == -1})
-    return positive, negative
-
-
-def lexicon_hits(
-    df: DataFrame,
-    lexicon: DataFrame,
-    text_col: str = "text",
-    max_inline_terms: int = MAX_INLINE_TERMS,
-) -> DataFrame:
+def lexicon_hits(df: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``positive_hits`` and ``negative_hits``: lexicon word occurrences in the text.
 
     Terms are the maximal runs of a-z in the lower-cased text, repeats counted.
-    A small lexicon (the usual case) becomes two literal sets tested inside one
-    projection, so scoring needs no shuffle.  A lexicon over the inline bound is
-    joined on the exploded terms instead and the hits are summed back per row.
+    The lexicon is part of the scorer and is looked up inside one projection,
+    whatever its length, so scoring needs no shuffle and works on streams.
     """
-    terms = _lexicon_terms(lexicon, max_inline_terms)
-    if terms is not None:
-        positive, negative = terms
-        words = letter_terms(text_col)
-
-        def count_in(vocab: list[str]) -> Column:
-            if not vocab:
-                return F.lit(0).cast("bigint")
-            return F.size(F.filter(words, lambda t: t.isin(vocab))).cast("bigint")
-
-        return df.withColumns(
-            {"positive_hits": count_in(positive), "negative_hits": count_in(negative)}
-        )
-
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    hits = (
-        explode_array(rows, letter_terms(text_col), "term", ["_row"])
-        .join(lexicon.select("term", "polarity"), "term")
-        .groupBy("_row")
-        .agg(
-            F.sum(F.when(F.col("polarity") == 1, 1).otherwise(0)).cast("bigint").alias("positive_hits"),
-            F.sum(F.when(F.col("polarity") == -1, 1).otherwise(0)).cast("bigint").alias("negative_hits"),
-        )
-    )
+    polarity = {r.term: str(r.polarity) for r in lexicon.select("term", "polarity").dropna().collect()}
+    found = F.transform(letter_terms(text_col), word_lookup(polarity))
+
+    def count(value: str) -> Column:
+        return F.size(F.filter("_polarities", lambda p: p == value)).cast("bigint")
+
     return (
-        rows.join(hits, "_row", "left")
-        .fillna(0, subset=["positive_hits", "negative_hits"])
-        .drop("_row")
+        df.withColumn("_polarities", found)
+        .withColumns({"positive_hits": count("1"), "negative_hits": count("-1")})
+        .drop("_polarities")
     )
 
 
-def score_sentiment_lexicon(
-    reviews: DataFrame, lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS
-) -> DataFrame:
+def score_sentiment_lexicon(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Reviews with non-NULL text plus hit counts and ``p_positive = sigmoid(pos - neg)``."""
-    scored = lexicon_hits(reviews.where(F.col("text").isNotNull()), lexicon, "text", max_inline_terms)
+    scored = lexicon_hits(reviews.where(F.col("text").isNotNull()), lexicon, "text")
     return scored.withColumn(
         "p_positive", _sigmoid(F.col("positive_hits") - F.col("negative_hits"))
     )
 
 
-def lexicon_scorer(lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> Scorer:
+def lexicon_scorer(lexicon: DataFrame) -> Scorer:
     """The default scorer: the lexicon hit difference through a logistic curve."""
 
     def scorer(df: DataFrame) -> DataFrame:
-        return score_sentiment_lexicon(df, lexicon, max_inline_terms).drop(
-            "positive_hits", "negative_hits"
-        )
+        return score_sentiment_lexicon(df, lexicon).drop("positive_hits", "negative_hits")
 
     return scorer
 
@@ -202,14 +159,24 @@ def embed_documents(
     text_col: str = "text",
     output_col: str = "embedding",
     dimension: int = 512,
+    make_encoder: Callable[[], Callable] | None = None,
 ) -> DataFrame:
-    """Embed each text as a fixed-length, L2-normalised float vector.
+    """Embed each text as a fixed-length float vector.
 
-    This is the offline encoder: the cleaned, stop-word-filtered tokens are
+    ``make_encoder`` supplies a sentence encoder: called once per worker, it
+    returns a function from a NumPy array of texts to a matrix with
+    ``dimension`` columns, which then runs on batches of texts.
+
+    Without one, the offline encoder gives L2-normalised vectors: the cleaned, stop-word-filtered tokens are
     hashed into ``dimension`` buckets and the count vector is normalised, all
-    in the JVM.  Rows whose text has no tokens get the zero vector.  A
-    pretrained sentence encoder plugs in through :func:`batch_model_scorer`.
+    in the JVM.  Rows whose text has no tokens get the zero vector.
     """
+    if make_encoder is not None:
+        from pyspark.ml.functions import predict_batch_udf
+
+        encode = predict_batch_udf(make_encoder, return_type=ArrayType(FloatType()), batch_size=256)
+        return df.withColumn(output_col, encode(F.col(text_col)))
+
     from pyspark.ml.feature import HashingTF, Normalizer
     from pyspark.ml.functions import vector_to_array
 

@@ -38,6 +38,7 @@ from reviewlens.operators.sampling import assign_folds, train_valid_test_split,
 # iteration is not dominated by task scheduling, small enough to spread a
 # large training set over the whole cluster.
 ROWS_PER_TRAINING_PARTITION = 50_000
+PARTITIONS_PER_CORE = 3
 
 # The tuning grid: maximum iterations (outer) by regularisation (inner).
 MAX_ITER_GRID = [10, 100, 1000]
@@ -74,13 +75,15 @@ def sized_for_fitting(
 
     Every solver iteration is a job over all partitions, so a small training
     set split into many partitions pays task scheduling on every iteration,
-    while a large one must still spread over the cluster.  The row count runs
+    while a large one must still spread over the cluster, with a few partitions
+    for each core at most.  The row count runs
     once over the persisted rows; shrinking uses ``coalesce`` (no shuffle).
     Returns ``(sized, persisted)``; unpersist ``persisted`` when done.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = cached.count()
-    target = max(1, -(-rows // rows_per_partition))
+    most = PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    target = min(most, max(1, -(-rows // rows_per_partition)))
     current = cached.rdd.getNumPartitions()
     if target < current:
         return cached.coalesce(target), cached

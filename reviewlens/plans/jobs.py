@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import encode_sentiment, ternary_label
 from reviewlens.operators import cleaning, reports, scoring, training
 from reviewlens.operators.evaluation import weighted_f1
+from reviewlens.operators.features import DEFAULT_VOCABULARY_SIZE
 from reviewlens.plans import reporting, sql_common, tables
-from reviewlens.plans.modeling import model_rows, tuned_model
+from reviewlens.plans.modeling import Grid, balanced_rows, fit_tuned, model_rows, tuned_model
 from reviewlens.session import new_output_dir
 from reviewlens.sources import read_metrics_csv, write_single_csv, write_table
 from reviewlens.sources.sinks import path_exists
@@ -162,18 +163,19 @@ def write_metrics_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate(reviews: DataFrame, businesses: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Quarantine unusable reviews under ``out_dir/quarantine``; return (passing, quarantined)."""
+    """Write usable reviews to ``out_dir/passing`` and the others to ``out_dir/quarantine``; return both."""
     spark = reviews.sparkSession
     _claim(spark, out_dir)
     passing, quarantine = cleaning.validate_reviews(reviews, businesses)
+    write_table(passing, f"{out_dir}/passing")
     write_table(quarantine, f"{out_dir}/quarantine")
-    return passing, spark.read.parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/passing"), spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unusable reviews with their first failing reason; returns the quarantine."""
     _, quarantine = validate(
-        tables.reviews(spark, data_dir),
+        tables.raw_reviews(spark, data_dir),
         tables.businesses(spark, data_dir),
         new_output_dir(spark, "validate_reviews"),
     )
@@ -183,17 +185,17 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SVM jobs
 
 
-def _svm_job(
-    spark: SparkSession,
-    data_dir: str,
-    kind: str,
-    names: tuple[str, str, str],
-    out_dir: str,
-    balance: str = "train",
-) -> DataFrame:
+#: Names of the reported metrics: best regularisation, best iterations, test F1.
+SVM_METRICS = {
+    "count": ("best_cv_regParam", "best_cv_maxIter", "cv_f1_score"),
+    "tfidf": ("best_tfidf_regParam", "best_tfidf_maxIter", "tfidf_f1_score"),
+}
+
+
+def _report_svm(tuned: training.TunedModel, rows: DataFrame, kind: str, out_dir: str) -> DataFrame:
+    """Write a tuned model's held-out predictions and its metrics; return the metrics."""
+    spark = rows.sparkSession
     _claim(spark, out_dir)
-    tuned = tuned_model(spark, data_dir, kind, balance=balance)
-    rows = model_rows(spark, data_dir, balance if kind == "tfidf" else "train")
     held_out = rows.where(F.col("split").isin("validation", "test"))
     predictions = training.predict(tuned.model, held_out).select(
         "review_id", "split", "label", F.col("prediction").cast("double")
@@ -204,32 +206,44 @@ def _svm_job(
         "label", F.col("prediction").cast("int").alias("prediction")
     )
     f1 = weighted_f1(test, [0, 1]).first()["f1"]
-    metrics = _metrics(
-        spark,
-        [(names[0], tuned.best_reg_param), (names[1], tuned.best_max_iter), (names[2], f1 or 0.0)],
-    )
-    write_single_csv(metrics, f"{out_dir}/metrics")
+    values = (tuned.best_reg_param, tuned.best_max_iter, f1 or 0.0)
+    write_single_csv(_metrics(spark, list(zip(SVM_METRICS[kind], values, strict=True))), f"{out_dir}/metrics")
     return read_metrics_csv(spark, f"{out_dir}/metrics")
 
 
-def count_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sentiment_svm(
+    reviews: DataFrame,
+    out_dir: str,
+    kind: str = "tfidf",
+    vocabulary_size: int = DEFAULT_VOCABULARY_SIZE,
+    balance: str = "train",
+    grid: Grid = None,
+) -> DataFrame:
+    """Tune a sentiment SVM on any reviews and write predictions and metrics under ``out_dir``.
+
+    ``kind`` is ``'count'`` (counts of ``vocabulary_size`` terms, unbalanced
+    training rows) or ``'tfidf'`` (hashed terms, balanced as ``balance`` says).
+    """
+    rows = balanced_rows(training.training_rows(reviews), balance if kind == "tfidf" else "train")
+    return _report_svm(fit_tuned(rows, kind, vocabulary_size, balance, grid), rows, kind, out_dir)
+
+
+def count_svm_job(
+    spark: SparkSession, data_dir: str, vocabulary_size: int = DEFAULT_VOCABULARY_SIZE, grid: Grid = None
+) -> DataFrame:
     """Tune the count-vector SVM on unbalanced training rows; report parameters and test F1."""
-    return _svm_job(
-        spark, data_dir, "count", ("best_cv_regParam", "best_cv_maxIter", "cv_f1_score"),
-        new_output_dir(spark, "count_svm"),
-    )
+    tuned = tuned_model(spark, data_dir, "count", vocabulary_size, grid=grid)
+    return _report_svm(tuned, model_rows(spark, data_dir), "count", new_output_dir(spark, "count_svm"))
 
 
-def tfidf_svm_job(spark: SparkSession, data_dir: str, balance: str = "train") -> DataFrame:
+def tfidf_svm_job(spark: SparkSession, data_dir: str, balance: str = "train", grid: Grid = None) -> DataFrame:
     """Tune the TF-IDF SVM on balanced training rows; report parameters and test F1.
 
     ``balance="all"`` balances before the split instead (see
     :func:`reviewlens.plans.modeling.model_rows`).
     """
-    return _svm_job(
-        spark, data_dir, "tfidf", ("best_tfidf_regParam", "best_tfidf_maxIter", "tfidf_f1_score"),
-        new_output_dir(spark, "tfidf_svm"), balance,
-    )
+    tuned = tuned_model(spark, data_dir, "tfidf", balance=balance, grid=grid)
+    return _report_svm(tuned, model_rows(spark, data_dir, balance), "tfidf", new_output_dir(spark, "tfidf_svm"))
 
 
 # Reference SQL (DuckDB over the same tables) stating what each job returns.

@@ -1,9 +1,8 @@
 """Runnable classifier views: training, tuning, prediction, comparison, persistence.
 
 Each takes ``(spark, data_dir)``.  Grid searches are the expensive step, so a
-tuned model is fitted once per Spark application and data folder and shared by
-the views that report on it (the tables are treated as immutable while the
-application runs).
+tuned model is fitted once per Spark application and shared by the views that
+report on it, for as long as the review files keep their sizes and times.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from reviewlens.operators.features import DEFAULT_VOCABULARY_SIZE
 from reviewlens.operators.sampling import undersample
 from reviewlens.plans import sql_common, tables
 from reviewlens.session import new_output_dir
+from reviewlens.sources.sinks import file_versions
 
 _lock = threading.Lock()
 _tuned: dict = {}
@@ -43,7 +43,11 @@ def model_rows(spark: SparkSession, data_dir: str, balance: str = "train") -> Da
     rows are balanced too, which is the older order of the steps and scores a
     model on a class mix it will not meet in production.
     """
-    rows = prepared_rows(spark, data_dir)
+    return balanced_rows(prepared_rows(spark, data_dir), balance)
+
+
+def balanced_rows(rows: DataFrame, balance: str = "train") -> DataFrame:
+    """Prepared rows, balanced before their split if asked (see :func:`model_rows`)."""
     if balance == "all":
         return undersample(rows, "label")
     if balance != "train":
@@ -51,28 +55,41 @@ def model_rows(spark: SparkSession, data_dir: str, balance: str = "train") -> Da
     return rows
 
 
+#: Maximum iterations and regularisation strengths that a search tries; None for the full grid.
+Grid = tuple[list[int], list[float]] | None
+
+
+def fit_tuned(
+    rows: DataFrame, kind: str, vocabulary_size: int = DEFAULT_VOCABULARY_SIZE, balance: str = "train", grid: Grid = None
+) -> training.TunedModel:
+    """Tune the ``'tfidf'`` (balanced training rows) or ``'count'`` SVM on prepared rows."""
+    if kind == "tfidf":
+        train = training.balanced_train(rows) if balance == "train" else rows.where(F.col("split") == "train")
+        stages = training.tfidf_features()
+    elif kind == "count":
+        train = rows.where(F.col("split") == "train")
+        stages = training.count_features(vocabulary_size)
+    else:
+        raise ValueError(f"unknown model kind {kind!r}")
+    iterations, strengths = grid or (None, None)
+    return training.tune_svm(train, stages, max_iter_grid=iterations, reg_param_grid=strengths)
+
+
 def tuned_model(
     spark: SparkSession,
     data_dir: str,
     kind: str,
     vocabulary_size: int = DEFAULT_VOCABULARY_SIZE,
     balance: str = "train",
+    grid: Grid = None,
 ) -> training.TunedModel:
-    """The tuned ``'tfidf'`` (balanced training rows) or ``'count'`` SVM, fitted once per application."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, vocabulary_size, balance)
+    """:func:`fit_tuned` on the reviews of a folder, fitted once per application while their files stay the same."""
+    files = file_versions(spark, tables.table_path(data_dir, "reviews"))
+    key = (spark.sparkContext.applicationId, files, kind, vocabulary_size, balance, str(grid))
     with _lock:
         if key in _tuned:
             return _tuned[key]
-    rows = model_rows(spark, data_dir, balance if kind == "tfidf" else "train")
-    if kind == "tfidf":
-        train = training.balanced_train(rows) if balance == "train" else rows.where(F.col("split") == "train")
-        stages = training.tfidf_features()
-    elif kind == "count":
-        train = rows.where(F.col("split") == "train")
-        stages = training.count_features(vocabulary_size)
-    else:
-        raise ValueError(f"unknown model kind {kind!r}")
-    tuned = training.tune_svm(train, stages)
+    tuned = fit_tuned(model_rows(spark, data_dir, balance if kind == "tfidf" else "train"), kind, vocabulary_size, balance, grid)
     with _lock:
         _tuned[key] = tuned
     return tuned
@@ -92,9 +109,9 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.svm_coefficients(spark, model)
 
 
-def tune_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_svm(spark: SparkSession, data_dir: str, grid: Grid = None) -> DataFrame:
     """Mean cross-validated F1 per grid setting, with the winner marked."""
-    tuned = tuned_model(spark, data_dir, "tfidf")
+    tuned = tuned_model(spark, data_dir, "tfidf", grid=grid)
     rows = [
         (int(mi), float(rp), float(f1), i == tuned.best_index)
         for i, ((mi, rp), f1) in enumerate(zip(tuned.settings, tuned.mean_f1))
@@ -102,17 +119,17 @@ def tune_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "max_iter int, reg_param double, mean_f1 double, best boolean")
 
 
-def predict_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_svm(spark: SparkSession, data_dir: str, grid: Grid = None) -> DataFrame:
     """Validation and test rows scored by the tuned TF-IDF SVM."""
-    model = tuned_model(spark, data_dir, "tfidf").model
+    model = tuned_model(spark, data_dir, "tfidf", grid=grid).model
     return training.predict(model, _held_out(spark, data_dir)).select(
         "review_id", "split", "label", F.col("prediction").cast("double")
     )
 
 
-def svm_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def svm_confusion_matrix(spark: SparkSession, data_dir: str, grid: Grid = None) -> DataFrame:
     """Test-row counts per (true label, SVM prediction)."""
-    test = predict_svm(spark, data_dir).where(F.col("split") == "test")
+    test = predict_svm(spark, data_dir, grid).where(F.col("split") == "test")
     return test.groupBy("label", F.col("prediction").cast("int").alias("prediction")).count()
 
 
@@ -121,7 +138,7 @@ def majority_baseline_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return majority_baseline(prepared_rows(spark, data_dir).select("label", "split"))
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, grid: Grid = None) -> DataFrame:
     """Held-out weighted F1 of the count SVM, the TF-IDF SVM and the majority baseline."""
     rows = prepared_rows(spark, data_dir)
     held_out = rows.where(F.col("split").isin("validation", "test"))
@@ -129,8 +146,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     # The two grid searches are independent; run them side by side (each
     # still fits two settings at a time).
     with ThreadPoolExecutor(max_workers=2) as pool:
-        count_future = pool.submit(tuned_model, spark, data_dir, "count")
-        tfidf_future = pool.submit(tuned_model, spark, data_dir, "tfidf")
+        count_future = pool.submit(tuned_model, spark, data_dir, "count", grid=grid)
+        tfidf_future = pool.submit(tuned_model, spark, data_dir, "tfidf", grid=grid)
         count_model, tfidf_model = count_future.result().model, tfidf_future.result().model
     predictions = [
         training.predict(count_model, held_out)

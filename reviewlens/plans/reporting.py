@@ -26,7 +26,7 @@ def scored_reviews(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw review records with the declared schema, unchanged."""
-    return tables.reviews(spark, data_dir)
+    return tables.raw_reviews(spark, data_dir)
 
 
 def read_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +36,18 @@ def read_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_incomplete_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with a value in every column."""
-    return cleaning.drop_incomplete(tables.reviews(spark, data_dir))
+    return cleaning.drop_incomplete(tables.raw_reviews(spark, data_dir))
 
 
 def deduplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review_id."""
-    return cleaning.deduplicate_reviews(tables.reviews(spark, data_dir))
+    return cleaning.deduplicate_reviews(tables.raw_reviews(spark, data_dir))
 
 
 def preview_reviews(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` reviews by review_id, ranked."""
     return reports.preview(
-        tables.reviews(spark, data_dir), n, "review_id", ["review_id", "business_id", "stars", "text"]
+        tables.raw_reviews(spark, data_dir), n, "review_id", ["review_id", "business_id", "stars", "text"]
     )
 
 
@@ -69,7 +69,7 @@ def businesses_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_of_unknown_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose business id matches no business record; the inner joins drop them."""
     return reports.reviews_of_unknown_businesses(
-        tables.reviews(spark, data_dir), tables.businesses(spark, data_dir)
+        tables.raw_reviews(spark, data_dir), tables.businesses(spark, data_dir)
     )
 
 

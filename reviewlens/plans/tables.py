@@ -22,8 +22,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews as scanned, for work that is light on text or shuffles the rows anyway."""
+    return read_reviews(spark, table_path(data_dir, "reviews"))
+
+
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_reviews(spark, table_path(data_dir, "reviews")))
+    """Reviews spread over the session's cores, for work on their texts."""
+    return spread(raw_reviews(spark, data_dir))
 
 
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:

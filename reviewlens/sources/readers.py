@@ -1,7 +1,7 @@
 """Readers for the review tables, always with a declared schema.
 
-Parquet is the default format; JSON Lines (the review site's export format)
-and CSV are accepted too.  The format comes from the ``fmt`` argument or the
+Parquet is the default format; JSON Lines, the review site's export format, is
+accepted too.  The format comes from the ``fmt`` argument or the
 path's extension.
 """
 
@@ -22,7 +22,6 @@ _EXTENSIONS = {
     ".json": "json",
     ".jsonl": "json",
     ".ndjson": "json",
-    ".csv": "csv",
 }
 
 
@@ -45,8 +44,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str | No
     """Read ``path`` with ``schema``; nothing is inferred, filtered or de-duplicated."""
     fmt = _format_of(path, fmt)
     reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True)
     if fmt == "json":
         # The export writes one record per line; keep malformed lines as NULLs
         # rather than failing the whole scan.

@@ -67,3 +67,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+
+
+def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and modification time of every file that ``path`` holds."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [(s.getPath().toString(), int(s.getLen()), int(s.getModificationTime())) for s in fs.listStatus(hadoop_path)]
+    return tuple(sorted(found))

@@ -103,16 +103,18 @@ def latest_state_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The most recently published per-state counts.
 
     The newest version is found by listing the version folders, so reading it
-    never scans the older versions.
+    never scans the older versions.  A version still being written is passed over.
     """
     versions = [
         int(name.split("=", 1)[1])
         for name in child_names(spark, output_path)
         if name.startswith("batch_id=") and name.split("=", 1)[1].isdigit()
     ]
-    if not versions:
-        raise FileNotFoundError(f"no published counts under {output_path}")
-    return spark.read.parquet(f"{output_path}/batch_id={max(versions)}")
+    for version in sorted(versions, reverse=True):
+        folder = f"{output_path}/batch_id={version}"
+        if "_SUCCESS" in child_names(spark, folder):
+            return spark.read.parquet(folder)
+    raise FileNotFoundError(f"no published counts under {output_path}")
 
 
 def start_monthly_counts(

@@ -53,13 +53,30 @@ def test_lexicon_hits(spark, lexicon):
     assert out[4].p_positive == 0.5
 
 
-def test_join_path_matches_inline_path(spark, lexicon):
-    reviews = _reviews(spark, TEXTS)
-    inline = scoring.score_sentiment_lexicon(reviews, lexicon).select("review_id", "positive_hits", "negative_hits")
-    joined = scoring.score_sentiment_lexicon(reviews, lexicon, max_inline_terms=0).select(
-        "review_id", "positive_hits", "negative_hits"
-    )
-    assert sorted(inline.collect()) == sorted(joined.collect())
+def test_long_lexicon_scores_every_review_by_its_own_words(spark):
+    size = 150_000
+
+    def word(i):
+        return "w" + "".join(chr(97 + i // 26**k % 26) for k in range(4))
+
+    terms = spark.range(size).collect()
+    lexicon = spark.createDataFrame([(word(t.id), 1 if t.id % 3 else -1) for t in terms], "term string, polarity int")
+    texts = [" ".join(word(i * 7919 % 200_000 + k) for k in range(i % 5)) for i in range(300)]
+    scored = scoring.score_sentiment_lexicon(_reviews(spark, texts).repartition(7), lexicon).repartition(5)
+    for row in scored.collect():
+        numbers = [int(row.review_id[1:]) * 7919 % 200_000 + k for k in range(int(row.review_id[1:]) % 5)]
+        known = [n for n in numbers if n < size]
+        assert (row.positive_hits, row.negative_hits) == (sum(n % 3 > 0 for n in known), sum(n % 3 == 0 for n in known))
+
+
+def test_supplied_encoder_runs_on_batches(spark):
+    def make_encoder():
+        import numpy as np
+
+        return lambda texts: np.array([[len(t), t.count("e")] for t in texts], np.float32)
+
+    out = scoring.embed_documents(_reviews(spark, ["tee", "no"]), dimension=2, make_encoder=make_encoder)
+    assert sorted(r.embedding for r in out.collect()) == [[2.0, 0.0], [3.0, 2.0]]
 
 
 def test_score_reviews_drops_null_text_and_labels(spark, lexicon):

@@ -67,11 +67,13 @@ def test_top_k_chooses_before_join_with_null_first_ties(spark):
     assert [t.business_id for t in top] == sorted(t.business_id for t in top)
 
 
-def test_top_k_plan_uses_take_ordered(spark):
-    biz = _businesses(spark, [("a", "A", "PA", None)])
+def test_top_k_keeps_the_business_scan_parallel(spark):
+    biz = _businesses(spark, [("a", "A", "PA", None)]).repartition(6)
     top = reports.top_positive_businesses(_scored(spark, [("r1", "a", "positive")]), biz)
     plan = top._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan or "BroadcastHashJoin" in plan
+    assert "TakeOrderedAndProject" in plan and "Coalesce 1" not in plan
+    # Read from the top: the sort stands above an exchange, and the join below it.
+    assert plan.index("Sort [") < plan.index("Exchange SinglePartition") < plan.index("BroadcastHashJoin")
 
 
 def test_unknown_businesses_partition_reviews(spark):

@@ -132,3 +132,11 @@ def test_monthly_watermark_drops_reviews_for_closed_months(spark, tmp_path):
     assert got[("2020-01", "positive")] == 2
     assert got[("2020-03", "positive")] == 1
     assert ("2020-06", "positive") not in got
+
+
+def test_counts_still_being_written_are_passed_over(spark, tmp_path):
+    from reviewlens.streaming.queries import latest_state_counts
+
+    spark.range(3).write.parquet(f"{tmp_path}/batch_id=1")
+    (tmp_path / "batch_id=2" / "_temporary").mkdir(parents=True)
+    assert latest_state_counts(spark, str(tmp_path)).count() == 3

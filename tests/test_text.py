@@ -97,14 +97,14 @@ def test_cleaning_plan_has_no_python(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("tokens", [["Running", "ran", "x"], []])
-def test_lemmatize_inline_and_join_paths_agree(spark, tokens):
+@pytest.mark.parametrize("extra", [0, 150_000])
+def test_lemmatize_with_dictionaries_of_any_length(spark, extra):
     from reviewlens.operators.lemmas import lemmatize
 
-    dictionary = spark.createDataFrame([("running", "run"), ("ran", "run"), ("Running", "RUN")], "word string, lemma string")
-    df = spark.createDataFrame([(tokens,), (None,)], "filtered array<string>")
-    inline = [r.lemmas for r in lemmatize(df, dictionary).collect()]
-    joined = [r.lemmas for r in lemmatize(df, dictionary, max_inline_entries=0).collect()]
-    expected = [["RUN", "run", "x"] if tokens else [], None]
-    assert sorted(map(str, inline)) == sorted(map(str, expected))
-    assert sorted(map(str, joined)) == sorted(map(str, expected))
+    entries = [("running", "run"), ("ran", "run"), ("Running", "RUN")] + [(f"w{i}", f"l{i}") for i in range(extra)]
+    dictionary = spark.createDataFrame(entries, "word string, lemma string")
+    rows = [(0, ["Running", "ran", "x"]), (1, []), (2, None)] + [(i, [f"w{i}", "ran"]) for i in range(3, 200)]
+    df = spark.createDataFrame(rows, "id int, filtered array<string>").repartition(5)
+    got = {r.id: r.lemmas for r in lemmatize(df, dictionary).collect()}
+    known = dict(entries)
+    assert got == {i: tokens and [known.get(t, t) for t in tokens] for i, tokens in rows}
