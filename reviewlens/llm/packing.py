@@ -93,47 +93,52 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
     Starting with the emptiest bin, one or two of its items trade places with
     one smaller item, or with none, of another bin that has the room.  The
     exchange that fills the other bin most is made, as long as it raises the sum
-    of squared fills.  The search ends at the lower bound or when 30 bins in a
-    row could not be emptied.
+    of squared fills.  The search goes over the bins again while exchanges are
+    made; it ends at the lower bound, and a round ends when 30 bins in a row
+    could not be emptied.
     """
     fill = [int(lengths[b].sum()) for b in bins]
     fewest = -(-int(lengths.sum()) // capacity)
-    left, failures = len(bins), 0
+    left = len(bins)
     open_bins = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=fill.__getitem__)
     # One row per item of an underfull bin, and one of length 0 per bin for moves without return.
     owner = np.array([b for b in open_bins for _ in range(len(bins[b]) + 1)], np.int64)
     items = np.array([i for b in open_bins for i in [*bins[b], -1]], np.int64)
     sizes = np.where(items >= 0, lengths[items] if len(lengths) else 0, 0)
     room = np.array([capacity - f for f in fill], np.int64)
-    for source in open_bins:
-        if left <= fewest or failures >= 30:
-            break
-        while True:
-            mine = np.flatnonzero((owner == source) & (items >= 0))
-            if not len(mine):
-                left, failures = left - 1, 0
-                room[source] = 0
+    changed = True
+    while changed and left > fewest:
+        changed, failures = False, 0
+        for source in sorted(set(owner[(items >= 0) & (room[owner] > 0)].tolist()), key=lambda b: (-room[b], b)):
+            if left <= fewest or failures >= 30:
                 break
-            offers = [(int(sizes[a]), (a,)) for a in mine]
-            offers += [(int(sizes[a] + sizes[b]), (a, b)) for k, a in enumerate(mine[:40]) for b in mine[k + 1:40]]
-            best = (0, None, None)
-            others = (owner != source) & (capacity - room[owner] >= capacity - room[source]) & (room[owner] > 0)
-            for size, given in sorted(offers, reverse=True)[:60]:
-                gain = np.where(others, size - sizes, 0)
-                gain[gain > room[owner]] = 0
-                at = int(gain.argmax())
-                if gain[at] > best[0]:
-                    best = (int(gain[at]), given, at)
-            gain, given, at = best
-            if not gain:
-                failures += 1
-                break
-            target = owner[at]
-            owner[list(given)] = target
-            if items[at] >= 0:
-                owner[at] = source
-            room[target] -= gain
-            room[source] += gain
+            while True:
+                mine = np.flatnonzero((owner == source) & (items >= 0))
+                if not len(mine):
+                    left, failures = left - 1, 0
+                    room[source] = 0
+                    break
+                offers = [(int(sizes[a]), (a,)) for a in mine]
+                offers += [(int(sizes[a] + sizes[b]), (a, b)) for k, a in enumerate(mine[:40]) for b in mine[k + 1:40]]
+                best = (0, None, None)
+                others = (owner != source) & (room[owner] <= room[source]) & (room[owner] > 0)
+                for size, given in sorted(offers, reverse=True)[:60]:
+                    gain = np.where(others, size - sizes, 0)
+                    gain[gain > room[owner]] = 0
+                    at = int(gain.argmax())
+                    if gain[at] > best[0]:
+                        best = (int(gain[at]), given, at)
+                gain, given, at = best
+                if not gain:
+                    failures += 1
+                    break
+                changed = True
+                target = owner[at]
+                owner[list(given)] = target
+                if items[at] >= 0:
+                    owner[at] = source
+                room[target] -= gain
+                room[source] += gain
     packed = defaultdict(list)
     for b, i in zip(owner.tolist(), items.tolist(), strict=True):
         if i >= 0:
