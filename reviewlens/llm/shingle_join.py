@@ -84,7 +84,7 @@ def index_documents(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Return ``doc_id, n_shingles, set_id, point, branches`` for every row.
 
     ``branches`` are the shingles that a partner with at least ``percent``
-    per cent similarity cannot all lack.
+    per cent similarity cannot all lack, rarest first.
     """
     rank = shingle_rarity(rows, width)
 
@@ -99,7 +99,7 @@ def index_documents(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 ids.append(_set_id(shingles))
                 points.append(np.minimum(counts, 65535).astype("<u2").tobytes())
-                branches.append((np.partition(ordered, reach - 1)[:reach] if n else ordered).view(np.int64))
+                branches.append((np.sort(np.partition(ordered, reach - 1)[:reach]) if n else ordered).view(np.int64))
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(b) for b in branches])]).astype(np.int32), pa.array(np.concatenate(branches)))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(points, pa.binary()), lists]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "point", "branches"])
@@ -150,26 +150,45 @@ def tree_pairs(sizes: np.ndarray, points: np.ndarray, percent: int) -> Iterator[
 def _branch_pairs(members: DataFrame, percent: int, neighbours: bool) -> DataFrame:
     """Distinct pairs ``a < b`` of sets that meet in a branch and may be similar.
 
-    ``members`` holds ``branch, cell, set_id, n_shingles, point, component,
-    block``; rows of a branch and cell are compared in one task.
+    ``members`` holds ``branch, cell, set_id, n_shingles, place, point,
+    component, block``; rows of a branch and cell are compared in one task.  A
+    pair is taken up in the first branch that it shares, after whose ``place``
+    enough shingles must be left on both sides.
     """
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs_of(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            nodes, sizes, component, block = (group[c].to_numpy() for c in ("set_id", "n_shingles", "component", "block"))
-            points = np.frombuffer(b"".join(group["point"].to_pylist()), "<u2").reshape(-1, COORDINATES)
-            found = list(neighbour_pairs(sizes, points, nodes, percent) if neighbours else tree_pairs(sizes, points, percent))
-            a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-            new = component[a] != component[b]
-            if block.min() != block.max():  # pairs within a block belong to the block's own cell
-                new &= block[a] != block[b]
-            a, b = nodes[a[new]], nodes[b[new]]
-            return np.minimum(a, b), np.maximum(a, b)
-
         def emit(rows: pa.Table) -> pa.RecordBatch:
-            branch, cell = rows["branch"].to_numpy(), rows["cell"].to_numpy()
+            branch, cell, nodes, sizes, places, component, block = (
+                rows[c].to_numpy() for c in ("branch", "cell", "set_id", "n_shingles", "place", "component", "block"))
+            points = np.frombuffer(b"".join(rows["point"].to_pylist()), "<u2").reshape(-1, COORDINATES)
             starts = np.flatnonzero(np.r_[True, (branch[1:] != branch[:-1]) | (cell[1:] != cell[:-1])])
-            sides = [pairs_of(rows.slice(s, e - s)) for s, e in zip(starts, [*starts[1:], len(branch)], strict=True) if e - s > 1]
-            pairs = np.unique(np.stack([np.concatenate([s[k] for s in sides]) for k in (0, 1)]), axis=1) if sides else np.zeros((2, 0), np.int64)
+            ends = np.r_[starts[1:], len(branch)]
+            crossing = np.repeat(np.minimum.reduceat(block, starts) != np.maximum.reduceat(block, starts), ends - starts)
+
+            def open_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                left = np.minimum(sizes[a] - places[a], sizes[b] - places[b])
+                new = (component[a] != component[b]) & ((100 + percent) * left >= percent * (sizes[a] + sizes[b]))
+                new &= ~crossing[a] | (block[a] != block[b])  # pairs within a block belong to the block's own cell
+                return a[new], b[new]
+
+            found = []
+            # A branch that fits one leaf needs no boxes: all such branches are compared together, step by step.
+            end_of = np.repeat(np.where(ends - starts <= LEAF, ends, 0), ends - starts)
+            for step in range(1, 3 if neighbours else LEAF):
+                a = np.flatnonzero(end_of > np.arange(len(branch)) + step)
+                if not len(a):
+                    break
+                a, b = open_pairs(a, a + step)
+                for k in range(0, len(a), 50_000):
+                    x, y = a[k : k + 50_000], b[k : k + 50_000]
+                    shared = np.minimum(points[x], points[y]).sum(axis=1, dtype=np.int64)
+                    bounded = (points[x].max(axis=1, initial=0) < 65535) & (points[y].max(axis=1, initial=0) < 65535)
+                    possible = ~bounded | ((100 + percent) * shared >= percent * (sizes[x] + sizes[y]))
+                    found.append((x[possible], y[possible]))
+            for s, e in zip(starts[ends - starts > LEAF], ends[ends - starts > LEAF], strict=True):
+                for a, b in neighbour_pairs(sizes[s:e], points[s:e], nodes[s:e], percent) if neighbours else tree_pairs(sizes[s:e], points[s:e], percent):
+                    found.append(open_pairs(a + s, b + s))
+            sides = [nodes[np.concatenate([pair[k] for pair in found])] if found else np.zeros(0, np.int64) for k in (0, 1)]
+            pairs = np.unique(np.stack([np.minimum(*sides), np.maximum(*sides)]), axis=1)
             return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
         waiting: list[pa.RecordBatch] = []  # rows of a group that may go on in the next batch
@@ -186,8 +205,8 @@ def _branch_pairs(members: DataFrame, percent: int, neighbours: bool) -> DataFra
         if waiting:
             yield emit(pa.Table.from_batches(waiting))
 
-    columns = ["branch", "cell", "set_id", "n_shingles", "point", "component", "block"]
-    return members.select(columns).repartition("branch", "cell").sortWithinPartitions("branch", "cell").mapInArrow(search, "a long, b long").distinct()
+    columns = ["branch", "cell", "set_id", "n_shingles", "place", "point", "component", "block"]
+    return members.select(columns).repartition("branch", "cell").sortWithinPartitions("branch", "cell", "n_shingles").mapInArrow(search, "a long, b long").distinct()
 
 
 def connect(links: DataFrame, folder: str) -> DataFrame:
@@ -257,7 +276,7 @@ def link_documents(df: DataFrame, width: int = 5, percent: int = 80, id_col: str
     worded = index.where("n_shingles > 0")
     worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    branches = worded.join(sets, ["set_id", "doc_id"], "left_semi").select("set_id", F.explode("branches").alias("branch")).distinct()
+    branches = worded.join(sets, ["set_id", "doc_id"], "left_semi").select("set_id", F.posexplode("branches").alias("place", "branch")).dropDuplicates(["set_id", "branch"])
     counts = branches.groupBy("branch").agg(F.count("*").alias("size")).where("size > 1")
     branches.join(counts, "branch").write.parquet(f"{folder}/members")
     points = worded.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"])
