@@ -28,28 +28,34 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.text_arrays import mix, split_words, text_slices, word_hashes
+from reviewlens.llm.text_arrays import mix, split_words, text_slices, word_hashes, word_positions
 from reviewlens.session import new_output_dir
 
 #: Coordinates of a point, and points in a leaf of the tree.
 COORDINATES, LEAF = 64, 32
-#: Groups by whose document counts shingles are ordered from rare to frequent.
+#: Groups by whose numbers of occurrences shingles are ordered from rare to frequent.
 RARITY_GROUPS = 1 << 15
 #: Documents of a branch that one task compares at once; larger branches are compared block by block.
 BLOCK = 3_000
 
 
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return ``(offsets, hashes, shingles)``: the texts' word hashes in a row, and the hash of ``width`` words from each word on."""
+    offsets, words = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
+    hashes = word_hashes(words)
+    shingles = mix(hashes[: max(0, len(hashes) - width + 1)] + np.uint64(width))
+    for k in range(1, width):
+        shingles = mix(shingles * np.uint64(3) + hashes[k : len(hashes) - width + 1 + k])
+    return offsets, hashes, shingles
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's ``width``-word shingles, with A-Z in lower case.
 
     A text with fewer words has its whole word sequence as its one shingle; a
     text without words has none.
     """
-    offsets, words = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
-    hashes = word_hashes(words)
-    shingles = mix(hashes[: max(0, len(hashes) - width + 1)] + np.uint64(width))
-    for k in range(1, width):
-        shingles = mix(shingles * np.uint64(3) + hashes[k : len(hashes) - width + 1 + k])
+    offsets, hashes, shingles = _shingles(texts, width)
     sets = []
     for start, end in zip(offsets[:-1], offsets[1:], strict=True):
         if end - start >= width:
@@ -64,13 +70,15 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def shingle_rarity(rows: DataFrame, width: int) -> np.ndarray:
-    """Rank of every shingle group by how many documents have shingles of it, rarest first."""
+    """Rank of every shingle group by how often shingles of it occur in all texts, rarest first."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RARITY_GROUPS, np.int64)
         for batch in text_slices(batches):
-            groups = [(s % np.uint64(RARITY_GROUPS)).astype(np.int64) for s in shingle_sets(batch.column("text"), width)]
-            counts += np.bincount(np.concatenate(groups), minlength=RARITY_GROUPS)
+            offsets, _, shingles = _shingles(batch.column("text"), width)
+            rows, _ = word_positions(offsets)
+            whole = rows[: len(shingles)] == rows[len(rows) - len(shingles) :]  # the others reach into the next text
+            counts += np.bincount((shingles[whole] % np.uint64(RARITY_GROUPS)).astype(np.int64), minlength=RARITY_GROUPS)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["group", "n"])
 

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 8 << 20
+#: Bytes of the longest word that is hashed together with others.
+LONG_WORD = 64
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -50,10 +52,26 @@ def distinct_words(words: pa.Array) -> tuple[np.ndarray, list[str]]:
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    """64-bit hashes of words, the same on every machine."""
-    codes, vocabulary = distinct_words(words)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    return hashes[codes]
+    """64-bit hashes of words, the same on every machine.
+
+    All words are hashed together, eight bytes a step; the rare long ones singly.
+    """
+    _, ends, data = words.buffers()
+    bounds = np.frombuffer(ends, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    content = np.concatenate([np.frombuffer(data or b"", np.uint8), np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))  # the eight bytes from each place on
+    hashes = mix(lengths.astype(np.uint64) + np.uint64(1))
+    left = np.flatnonzero((lengths > 0) & (lengths <= LONG_WORD))
+    for read in range(0, LONG_WORD, 8):
+        unused = np.maximum(8 - (lengths[left] - read), 0).astype(np.uint64) * np.uint64(8)
+        hashes[left] = mix(hashes[left] * np.uint64(3) + (eight_from[starts[left] + read] << unused))
+        left = left[lengths[left] > read + 8]
+        if not len(left):
+            break
+    for k in np.flatnonzero(lengths > LONG_WORD):
+        hashes[k] = xxhash.xxh3_64_intdigest(content[bounds[k] : bounds[k + 1]])
+    return hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:
