@@ -10,13 +10,15 @@ reused wherever it occurs again.
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from reviewlens.llm.text_arrays import text_slices
 BLANK = "▁"
 #: Words whose ids a worker remembers; it starts anew beyond them.
 REMEMBERED_WORDS = 1_000_000
+#: The score of what no path reaches.
+NEVER = float("-inf")
 
 
 class PieceCodec:
@@ -34,16 +38,23 @@ class PieceCodec:
     def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int]):
         """``pieces[i]`` is the text and score of id ``i`` (empty text: never chosen); ``byte_ids[b]`` is the id of byte ``b``."""
         self.ids = {text: (score, number) for number, (text, score) in enumerate(pieces) if text}
-        #: Every beginning of a piece; the score and id of those that are pieces themselves.
-        self.beginnings = {text[:k]: None for text in self.ids for k in range(1, len(text))} | self.ids
+        #: Pieces as a tree by character; a node holds its children, and the score and id of the piece that ends there.
+        self.tree: dict[str, list] = {}
+        for text, (score, number) in self.ids.items():
+            children = self.tree
+            for character in text:
+                node = children.setdefault(character, [{}, NEVER, -1])
+                children = node[0]
+            node[1:] = score, number
         self.longest = max(map(len, self.ids), default=1)
         self.byte_ids = byte_ids
         #: A character outside the vocabulary costs more than any piece.
         self.unknown = min((score for score, _ in self.ids.values() if score > -1e8), default=0.0) - 10
         self.joins_words = any(BLANK in text.lstrip(BLANK) for text in self.ids)
-        self.bytes = [text.replace(BLANK, " ").encode() for text, _ in pieces]
+        decoded = [text.replace(BLANK, " ").encode() for text, _ in pieces]
         for byte, number in enumerate(byte_ids):
-            self.bytes[number] = bytes([byte])
+            decoded[number] = bytes([byte])
+        self.decoded = pa.array(decoded, pa.binary())
         self.words: dict[str, bytes] = {}
 
     @classmethod
@@ -58,70 +69,99 @@ class PieceCodec:
 
     def segment(self, text: str) -> Iterator[int]:
         """Ids of the best segmentation, each yielded as soon as no later character can change it."""
-        scores: dict[int, float] = {0: 0.0}
-        arrived: dict[int, tuple[int, int]] = {}  # end of a piece: its start and id, -1 for single bytes
-        committed = checked = 0
+        tree, longest, unknown, length = self.tree, self.longest, self.unknown, len(text)
+        # The window starts at the last committed boundary.  For each position from there: the best
+        # score of a path to it, and the length and id (-1: single bytes) of that path's last piece.
+        scores, lengths, numbers = [0.0], [0], [-1]
+        committed = position = checked = 0
 
         def path(to: int) -> Iterator[int]:
             ends = []
-            while to > committed:
+            while to:
                 ends.append(to)
-                to = arrived[to][0]
+                to -= lengths[to]
             for end in reversed(ends):
-                start, number = arrived.pop(end)
-                yield from [number] if number >= 0 else [self.byte_ids[byte] for byte in text[start:end].encode()]
-
-        length, longest, beginnings, unreached = len(text), self.longest, self.beginnings, float("-inf")
-        for start in range(length):
-            score = scores.pop(start, None)
-            if score is None:
-                continue
-            if text[start] not in self.ids and score + self.unknown > scores.get(start + 1, unreached):
-                scores[start + 1], arrived[start + 1] = score + self.unknown, (start, -1)
-            for end in range(start + 1, min(start + longest, length) + 1):
-                found = beginnings.get(text[start:end], False)
-                if found:
-                    total = score + found[0]
-                    if total > scores.get(end, unreached):
-                        scores[end], arrived[end] = total, (start, found[1])
-                elif found is False:
-                    break
-            if start - checked >= 2 * self.longest:
-                checked = start
-                live = set(scores)
+                if numbers[end] >= 0:
+                    yield numbers[end]
+                else:
+                    yield from [self.byte_ids[byte] for byte in text[committed + end - 1].encode()]
+
+        while committed + position < length:
+            if len(scores) <= position + longest:
+                scores += [NEVER] * 2 * longest
+                lengths += [0] * 2 * longest
+                numbers += [-1] * 2 * longest
+            score = scores[position]
+            if score > NEVER:
+                start, end, children = committed + position, position, tree
+                for character in text[start : start + longest]:
+                    node = children.get(character)
+                    if node is None:
+                        break
+                    end += 1
+                    children, value, number = node
+                    if score + value > scores[end]:
+                        scores[end], lengths[end], numbers[end] = score + value, end - position, number
+                if score + unknown > scores[position + 1] and text[start] not in self.ids:
+                    scores[position + 1], lengths[position + 1], numbers[position + 1] = score + unknown, 1, -1
+            position += 1
+            if position - checked >= 2 * longest:
+                live = {end for end in range(position, min(position + longest, len(scores))) if scores[end] > NEVER}
                 while len(live) > 1:  # step back from the farthest position until one boundary is left
                     farthest = max(live)
                     live.remove(farthest)
-                    live.add(arrived[farthest][0])
+                    live.add(farthest - lengths[farthest])
                 boundary = live.pop()
-                if boundary > committed:
-                    yield from path(boundary)
-                    committed = boundary
-                    arrived = {end: back for end, back in arrived.items() if end > committed}
-        yield from path(len(text))
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers; empty for an empty text."""
-        if not text:
-            return b""
-        text = BLANK + text.replace(" ", BLANK)
-        if self.joins_words:
-            return array("I", self.segment(text)).tobytes()
-        parts = []
-        for word in re.findall(f"{BLANK}+[^{BLANK}]*", text):
-            ids = self.words.get(word)
-            if ids is None:
-                ids = array("I", self.segment(word)).tobytes()
-                if len(word) < 64:
-                    if len(self.words) >= REMEMBERED_WORDS:
-                        self.words.clear()
-                    self.words[word] = ids
-            parts.append(ids)
-        return b"".join(parts)
-
-    def decode(self, ids: bytes) -> str:
-        """The text of encoded ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:].decode(errors="replace")
+                yield from path(boundary)
+                del scores[:boundary], lengths[:boundary], numbers[:boundary]
+                committed, position = committed + boundary, position - boundary
+                checked = position
+        yield from path(position)
+
+    def _word_ids(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = array("I", self.segment(word.replace(" ", BLANK))).tobytes()
+            if len(word) < 64:
+                if len(self.words) >= REMEMBERED_WORDS:
+                    self.words.clear()
+                self.words[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text as little-endian unsigned 32-bit integers; none for NULL and empty texts."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), BLANK, " ")
+        texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        bounds, content = _content(texts)
+        blank = np.frombuffer(content, np.uint8)[: bounds[-1]] == ord(" ")
+        begins = np.zeros(len(blank), bool) if self.joins_words else blank & ~np.r_[False, blank[:-1]]
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(begins)
+        starts = starts[starts >= bounds[0]]
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.r_[starts, bounds[-1]].astype(np.int32)), content).dictionary_encode()
+        ids = pa.array(map(self._word_ids, words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        ends, content = _content(ids)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends[np.searchsorted(starts, bounds)].astype(np.int32)), content])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each row's ids; bytes that are not UTF-8 become replacement characters."""
+        bounds, content = _content(pc.fill_null(ids, b""))
+        ends, content = _content(self.decoded.take(pa.array(np.frombuffer(content, "<u4", (bounds[-1] - bounds[0]) // 4, bounds[0]))))
+        places = ends[(bounds - bounds[0]) // 4].tolist()
+        content = memoryview(content)
+        return pa.array([str(content[start + 1 : end], errors="replace") if end > start else "" for start, end in pairwise(places)], pa.string())
+
+
+@cache
+def _codec(model_path: str) -> PieceCodec:
+    """The codec of a worker, with the words it remembers, for all tasks that the worker runs."""
+    return PieceCodec.load(model_path)
+
+
+def _content(rows: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """Return ``(bounds, bytes)`` of a string or binary array: row ``i`` is ``bytes[bounds[i]:bounds[i + 1]]``."""
+    _, bounds, content = rows.buffers()
+    return np.frombuffer(bounds, np.int32)[rows.offset : rows.offset + len(rows) + 1], content or pa.py_buffer(b"")
 
 
 def encode_texts(df: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,10 +170,11 @@ def encode_texts(df: DataFrame, model_path: str, id_col: str = "doc_id", text_co
     ``ids`` holds little-endian unsigned 32-bit integers.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec.load(model_path)
+        codec = _codec(model_path)
         for batch in text_slices(batches, size=2 << 20):
-            ids = [codec.encode(text or "") for text in batch.column("text").to_pylist()]
-            columns = [batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(ids, pa.binary())]
+            ids = codec.encode(batch.column("text"))
+            numbers = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+            columns = [batch.column("doc_id"), numbers, pa.array([zlib.crc32(row.as_buffer()) for row in ids], pa.int64()), ids]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_ids", "ids_crc32", "ids"])
 
     rows = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -148,11 +189,10 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     U+2581, comes back as a blank.  NULL ids give an empty text.
     """
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec.load(model_path)
+        codec = _codec(model_path)
         for batch in text_slices(batches, "ids"):
             at = batch.schema.get_field_index("ids")
-            texts = pa.array([codec.decode(ids or b"") for ids in batch.column("ids").to_pylist()], pa.string())
-            yield batch.set_column(at, "text", texts)
+            yield batch.set_column(at, "text", codec.decode(batch.column("ids")))
 
     schema = ", ".join("text string" if f.name == "ids" else f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, schema)
