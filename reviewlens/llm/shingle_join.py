@@ -113,7 +113,7 @@ def index_documents(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 ids.append(_set_id(shingles))
                 points.append(counts.tobytes() + np.packbits(groups % 2).tobytes())
-                branches.append((np.sort(np.partition(ordered, reach - 1)[:reach]) if n else ordered).view(np.int64))
+                branches.append((np.unique(np.partition(ordered, reach - 1)[:reach]) if n else ordered).view(np.int64))
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(b) for b in branches])]).astype(np.int32), pa.array(np.concatenate(branches)))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(points, pa.binary()), lists]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "point", "branches"])
@@ -338,7 +338,7 @@ def link_documents(df: DataFrame, width: int = 5, percent: int = 80, id_col: str
     worded = index.where("n_shingles > 0")
     worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    branches = worded.join(sets, ["set_id", "doc_id"], "left_semi").select("set_id", F.posexplode("branches").alias("place", "branch")).dropDuplicates(["set_id", "branch"])
+    branches = worded.select("set_id", "branches").dropDuplicates(["set_id"]).select("set_id", F.posexplode("branches").alias("place", "branch"))
     counts = branches.groupBy("branch").agg(F.count("*").alias("size")).where("size > 1")
     branches.join(counts, "branch").write.parquet(f"{folder}/members")
     points = worded.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"])
