@@ -37,7 +37,9 @@ ANY_HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_-]{20}
 #: For each encoding: its alphabet's size, how unevenly ordinary text uses it (the
 #: alphabet's size times the sum of squared character shares, less 1), and how often
 #: neighbours in ordinary text belong to different character classes.
-ENCODINGS = {"hex": (16, 0.9, 0.2), "base32": (32, 1.2, 0.1), "base64": (64, 2.5, 0.15)}
+ENCODINGS = {"hex": (16, 0.9, 0.2), "base32": (32, 1.2, 0.1), "base64": (64, 2.5, 0.15),
+             # Ordinary strings without digits are often paths or names in code, with a sign or a capital for each word.
+             "one case": (26, 0.7, 0.25), "letters": (52, 1.84, 0.25), "letters and signs": (64, 2.5, 0.25)}
 #: Lower ends of the length ranges within which false discoveries are controlled.
 LENGTH_RANGES = (20, 26, 34, 50, 82)
 #: p-values are counted in steps of a quarter of a power of ten.
@@ -45,9 +47,11 @@ STEPS = 80
 
 
 def infer_encoding(value: str) -> str | None:
-    """The narrowest encoding whose alphabet covers ``value``; None if it lacks digits or letters."""
-    if not re.search(r"[0-9]", value) or not re.search(r"[A-Za-z]", value):
+    """The narrowest encoding whose alphabet covers ``value``; None if it lacks letters."""
+    if not re.search(r"[A-Za-z]", value):
         return None
+    if not re.search(r"[0-9]", value):
+        return "letters and signs" if not value.isalpha() else "one case" if value.islower() or value.isupper() else "letters"
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value):
         return "hex"
     return "base32" if re.fullmatch(r"[A-Z2-7]+", value) else "base64"
