@@ -94,7 +94,7 @@ def shingle_rarity(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def index_documents(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Return ``doc_id, n_shingles, set_id, point, branches`` for every row.
+    """Return ``doc_id, text_key, n_shingles, set_id, point, branches`` for every row.
 
     ``branches`` are the shingles that a partner with at least ``percent``
     per cent similarity cannot all lack, rarest first.
@@ -115,11 +115,11 @@ def index_documents(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 points.append(counts.tobytes() + np.packbits(groups % 2).tobytes())
                 branches.append((np.unique(np.partition(ordered, reach - 1)[:reach]) if n else ordered).view(np.int64))
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(b) for b in branches])]).astype(np.int32), pa.array(np.concatenate(branches)))
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(points, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "point", "branches"])
+            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(points, pa.binary()), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "set_id", "point", "branches"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(index, f"doc_id {kind}, n_shingles long, set_id long, point binary, branches array<long>")
+    return rows.mapInArrow(index, f"doc_id {kind}, text_key long, n_shingles long, set_id long, point binary, branches array<long>")
 
 
 def spare_overlap(sizes_a: np.ndarray, a: np.ndarray, sizes_b: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -307,13 +307,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, p
         for batch in text_slices(batches):
             shingles = shingle_sets(batch.column("text"), width)
             ids = np.array([_set_id(s) for s in shingles], np.int64)
-            same = ids == batch.column("set_id").to_numpy()  # a repeated id may also stand for another text
+            same = ids == batch.column("set_id").to_numpy()  # other texts may share id and key
             lists = pa.array([s.view(np.int64) for s, keep in zip(shingles, same, strict=True) if keep], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(ids[same]), lists], names=["set_id", "shingles"])
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = sets.select("set_id", "doc_id").join(needed, "set_id")
-    shingles = wanted.join(texts, "doc_id").select("set_id", "text").mapInArrow(expand, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    wanted = sets.select("set_id", F.col("doc_id").alias("holder"), F.col("text_key").alias("held")).join(needed, "set_id")
+    held = F.col("doc_id").eqNullSafe(F.col("holder")) & (F.col("text_key") == F.col("held"))
+    shingles = wanted.join(texts, held).select("set_id", "text").mapInArrow(expand, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
     a, b = (shingles.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
@@ -330,13 +331,15 @@ def link_documents(df: DataFrame, width: int = 5, percent: int = 80, id_col: str
     they reach no id.
     """
     spark, folder = df.sparkSession, new_output_dir(df.sparkSession, "shingle-join")
-    texts = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
     index_documents(texts, width, percent).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
 
     # Equal sets are one node from here on, however many copies there are.
     worded = index.where("n_shingles > 0")
-    worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/sets")
+    # Its texts are fetched by the smallest id and a text of that row; rows with a NULL id count only where there are no others.
+    held = F.coalesce(F.min_by("text_key", "doc_id"), F.min("text_key"))
+    worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), held.alias("text_key")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     branches = worded.select("set_id", "branches").dropDuplicates(["set_id"]).select("set_id", F.posexplode("branches").alias("place", "branch"))
     counts = branches.groupBy("branch").agg(F.count("*").alias("size")).where("size > 1")
