@@ -22,16 +22,27 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality_ranking.score_documents(docs, ranker).where("quality_score >= 0.3").drop("quality_score")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``key``, which tells texts with the same id apart and is never NULL; keys are ordered by id, NULL ids last."""
+    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "lang", F.xxhash64("text").alias("digest")))
+
+
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or don't read like their language."""
-    rejected = quality_divergence.judge_documents(docs).where("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = quality_divergence.judge_documents(_keyed(docs), id_col="key").where("NOT kept").select(F.col("doc_id").alias("key"))
+    return _keyed(docs).join(rejected, "key", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by 80% of common five-word shingles."""
-    copies = shingle_join.link_documents(docs, width=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group linked by 80% of common five-word shingles; repeated rows stay once."""
+    linked = shingle_join.link_documents(_keyed(docs), width=5, percent=80, id_col="key")
+    folder = new_output_dir(spark, "copies")
+    counted = linked.groupBy(F.col("doc_id").alias("key")).agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("n"))
+    counted.where("copy OR n > 1").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    single = _keyed(docs).join(found, "key", "left_anti")
+    repeated = _keyed(docs).join(found.where("NOT copy"), "key", "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
