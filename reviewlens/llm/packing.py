@@ -94,8 +94,7 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
     one smaller item, or with none, of another bin that has the room.  The
     exchange that fills the other bin most is made, as long as it raises the sum
     of squared fills.  The search goes over the bins again while exchanges are
-    made; it ends at the lower bound, and a round ends when 30 bins in a row
-    could not be emptied.
+    made, and ends at the lower bound.
     """
     fill = [int(lengths[b].sum()) for b in bins]
     fewest = -(-int(lengths.sum()) // capacity)
@@ -108,33 +107,34 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
     room = np.array([capacity - f for f in fill], np.int64)
     changed = True
     while changed and left > fewest:
-        changed, failures = False, 0
+        changed = False
         for source in sorted(set(owner[(items >= 0) & (room[owner] > 0)].tolist()), key=lambda b: (-room[b], b)):
-            if left <= fewest or failures >= 30:
+            if left <= fewest:
                 break
             while True:
                 mine = np.flatnonzero((owner == source) & (items >= 0))
                 if not len(mine):
-                    left, failures = left - 1, 0
+                    left -= 1
                     room[source] = 0
                     break
-                offers = [(int(sizes[a]), (a,)) for a in mine]
-                offers += [(int(sizes[a] + sizes[b]), (a, b)) for k, a in enumerate(mine[:40]) for b in mine[k + 1:40]]
-                best = (0, None, None)
-                others = (owner != source) & (room[owner] <= room[source]) & (room[owner] > 0)
-                for size, given in sorted(offers, reverse=True)[:60]:
-                    gain = np.where(others, size - sizes, 0)
-                    gain[gain > room[owner]] = 0
-                    at = int(gain.argmax())
-                    if gain[at] > best[0]:
-                        best = (int(gain[at]), given, at)
-                gain, given, at = best
-                if not gain:
-                    failures += 1
+                # One offer for each total size of one or two items.
+                by_size = mine[np.argsort(sizes[mine], kind="stable")]
+                rank = np.arange(len(by_size)) - np.searchsorted(sizes[by_size], sizes[by_size])
+                one = by_size[rank < 2]  # a third item of a size adds no offer
+                first, second = np.triu_indices(len(one), 1)
+                offered, which = np.unique(np.concatenate([sizes[one], sizes[one[first]] + sizes[one[second]]]), return_index=True)
+                # Each item of another bin would be traded for the largest offer that the bin then has room for.
+                others = np.flatnonzero((owner != source) & (room[owner] <= room[source]) & (room[owner] > 0))
+                fitting = np.searchsorted(offered, room[owner[others]] + sizes[others], side="right") - 1
+                gains = np.where(fitting >= 0, offered[fitting] - sizes[others], 0)
+                if not len(gains) or gains.max() <= 0:
                     break
+                best = int(gains.argmax())
+                gain, at, offer = int(gains[best]), others[best], int(which[fitting[best]])
+                given = [one[offer]] if offer < len(one) else [one[first[offer - len(one)]], one[second[offer - len(one)]]]
                 changed = True
                 target = owner[at]
-                owner[list(given)] = target
+                owner[given] = target
                 if items[at] >= 0:
                     owner[at] = source
                 room[target] -= gain
