@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import content_archive, packing, page_wrappers, piece_codec, quality_divergence, quality_ranking, secret_scan, shingle_join, term_fingerprints, token_counts
+from reviewlens.llm import content_archive, hard_negatives, hash_manifest, host_trust, packing, page_wrappers, piece_codec, quality_divergence, quality_ranking, secret_scan, shingle_join, term_fingerprints, token_counts
 from reviewlens.session import new_output_dir
 
 
@@ -102,3 +103,33 @@ def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_output_dir(spark, "archive")
     content_archive.write_archive(_table(spark, data_dir, "pages"), folder)
     return content_archive.record_index(spark, folder)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, after moving every seventh to the next of the ten labels."""
+    vectors = _table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+#: URL rules: a host with its subdomains, and the start of the path.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its host's neighbourhood."""
+    return host_trust.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether its proof still holds after a fifth of the texts were put in lower case."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    documents = _table(spark, data_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, hash_manifest.row_digest(*columns[:-1], lowered))
+    folder = new_output_dir(spark, "manifest")
+    hash_manifest.write_manifest(documents.withColumn("changed_leaf", changed), folder, columns, keep=["changed_leaf"])
+    proofs = hash_manifest.read_proofs(spark, folder)
+    folded = hash_manifest.fold(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
+    checked = proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", hash_manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
