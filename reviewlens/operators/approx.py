@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.features import term_counts
+from reviewlens.operators.arrays import explode_array
 
 
 def approx_distinct(col: str, rsd: float = 0.01, null_as_value: bool = False) -> F.Column:
@@ -20,17 +20,26 @@ def approx_distinct(col: str, rsd: float = 0.01, null_as_value: bool = False) ->
     return estimate.cast("double")
 
 
-def frequent_terms(tokens: DataFrame, tokens_col: str = "filtered", k: int = 100) -> DataFrame:
-    """The ``k`` most frequent terms with their counts, ties by term.
+#: Terms that a sketch tracks; it holds up to 2^19 counters for them.
+TRACKED_TERMS = 200_000
+#: A sketch of so many counters is off by at most this share of all occurrences.
+SKETCH_ERROR = 3.5 / (1 << 19)
 
-    Counting is combined per task before the shuffle, so the shuffle carries
-    one (term, partial count) pair per distinct term per task and the counts
-    are exact (error 0, inside any stated bound).  The top ``k`` is a per-task
-    top-k merged on ``k`` rows per task.
+
+def frequent_terms(tokens: DataFrame, tokens_col: str = "filtered", k: int = 100, max_error: float = 0.01, groups: int = 64) -> DataFrame:
+    """The ``k`` most frequent terms with their counts, off by at most ``max_error`` of the count.
+
+    Each task summarises its terms in a sketch of bounded size.  Sketches are
+    merged in ``groups`` groups and then together, so what is shuffled depends
+    on the number of tasks and not on the vocabulary.  Terms too rare for the
+    error bound are left out; up to ``TRACKED_TERMS`` distinct terms, counts are
+    exact.
     """
-    return (
-        term_counts(tokens, tokens_col)
-        .orderBy(F.desc("count"), F.asc("term"))
-        .limit(k)
-        .select("term", F.col("count").cast("double").alias("count"))
-    )
+    sketch, merge = (F.expr(f"approx_top_k_{step}, {TRACKED_TERMS})").alias("sketch") for step in ("accumulate(term", "combine(sketch"))
+    terms = explode_array(tokens, tokens_col, "term").withColumn("part", F.spark_partition_id() % groups)
+    parts = terms.groupBy("part").agg(sketch, F.count("*").alias("rows"))
+    # Grouped by a constant, so that an empty table gives no sketch instead of an undefined one.
+    whole = parts.groupBy(F.lit(0).alias("all")).agg(merge, F.sum("rows").alias("rows"))
+    top = whole.select("rows", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("top"))
+    certain = F.col("top.count") * max_error >= F.col("rows") * SKETCH_ERROR
+    return top.where(certain).select(F.col("top.item").alias("term"), F.col("top.count").cast("double").alias("count"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import STAR_GRID
+from reviewlens.operators.membership import split_by_keys
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
@@ -37,10 +38,6 @@ REASONS = [
 ]
 
 
-#: Unknown business ids that are sent to every task; about 30 MB.
-MAX_BROADCAST_IDS = 500_000
-
-
 def row_reason() -> Column:
     """First failing reason that the row itself shows, NULL if there is none."""
     text = F.col("text")
@@ -59,17 +56,13 @@ def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> tuple[DataFra
 
     Every reason but the last shows in the row itself.  For the last, the
     distinct business ids of the reviews are reduced to those without a
-    business record, and reviews are matched against that short list of ids
-    alone, so a review of a known business is never joined to its record and a
-    business stored twice never duplicates a review.  Passing rows keep the
-    input columns unchanged; every input row lands in exactly one output.
+    business record, and reviews are split by that list of ids alone, so a
+    review of a known business is neither shuffled nor joined to its record,
+    and a business stored twice never duplicates a review.  Passing rows keep
+    the input columns unchanged; every input row lands in exactly one output.
     """
     unknown = reviews.select("business_id").distinct().join(businesses.select("business_id"), "business_id", "left_anti")
-    if unknown.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
-        unknown = F.broadcast(unknown)  # longer lists are joined by a shuffle, with the same result
     flagged = reviews.withColumn("reason", row_reason())
-    sound = flagged.where(F.col("reason").isNull()).drop("reason")
-    passing = sound.join(unknown, "business_id", "left_anti").select(*reviews.columns)
-    orphans = sound.join(unknown, "business_id", "left_semi").select(*reviews.columns, F.lit("unknown_business").alias("reason"))
-    quarantine = flagged.where(F.col("reason").isNotNull()).select(*reviews.columns, "reason").unionByName(orphans)
+    passing, orphans = split_by_keys(flagged.where(F.col("reason").isNull()).drop("reason"), unknown, "business_id")
+    quarantine = flagged.where(F.col("reason").isNotNull()).unionByName(orphans.withColumn("reason", F.lit("unknown_business")))
     return passing, quarantine

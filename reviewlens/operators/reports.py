@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import SENTIMENTS
 from reviewlens.operators.arrays import explode_array
+from reviewlens.operators.ranking import top_k_per_group
 
 
 def explode_categories(businesses: DataFrame) -> DataFrame:
@@ -174,12 +175,15 @@ def business_sentiment_summary(scored: DataFrame, businesses: DataFrame) -> Data
     )
 
 
+def distinct_categories(businesses: DataFrame) -> DataFrame:
+    """``business_id, category``: every category of each business once."""
+    listed = businesses.where(F.col("categories").isNotNull()).dropDuplicates(["business_id"])
+    return explode_array(listed, F.array_distinct(F.split(F.col("categories"), ", ", -1)), "category", ["business_id"])
+
+
 def category_sentiment_counts(scored: DataFrame, businesses: DataFrame) -> DataFrame:
     """Scored reviews per (category, sentiment); a review counts once per category of its business."""
-    listed = businesses.where(F.col("categories").isNotNull()).dropDuplicates(["business_id"])
-    categories = explode_array(
-        listed, F.array_distinct(F.split(F.col("categories"), ", ", -1)), "category", ["business_id"]
-    )
+    categories = distinct_categories(businesses)
     per_business = label_counts_per_business(scored).where(F.col("business_id").isNotNull())
     per_category = (
         per_business.join(categories, "business_id", "inner")
@@ -194,6 +198,55 @@ def utc_month(ts_col: str, session_time_zone: str) -> F.Column:
     return F.date_format(F.to_utc_timestamp(F.col(ts_col), session_time_zone), "yyyy-MM")
 
 
+def category_complaint_terms(reviews: DataFrame, businesses: DataFrame, k: int = 10, tokens_col: str = "filtered") -> DataFrame:
+    """The ``k`` terms of each category that most set its negative reviews apart from its positive ones.
+
+    ``reviews`` holds ``business_id``, ``label`` (0 negative, 1 positive) and
+    tokens.  A term's shares are those of a category's negative and positive
+    reviews that hold it.  Terms are ranked by the difference, ties by term, and
+    only terms more frequent in negative reviews count.  Within a category all
+    differences have the same denominator, so their numerators, which are whole
+    numbers, rank them exactly.
+
+    Reviews are counted per business and term first, so that a business with
+    many reviews reaches the join with its categories as one row per term.
+    """
+    sums = [F.count_if(F.col("label") == 0).alias("negative"), F.count_if(F.col("label") == 1).alias("positive")]
+    held = explode_array(reviews, F.array_distinct(tokens_col), "term", ["business_id", "label"])
+    categories = distinct_categories(businesses)
+
+    def per_category(counted: DataFrame, *keys: str) -> DataFrame:
+        return counted.join(categories, "business_id").groupBy("category", *keys).agg(F.sum("negative").alias("negative"), F.sum("positive").alias("positive"))
+
+    terms = per_category(held.groupBy("business_id", "term").agg(*sums), "term").where("negative > 0")
+    totals = per_category(reviews.groupBy("business_id").agg(*sums)).where("negative > 0 AND positive > 0")
+    totals = totals.select("category", F.col("negative").alias("negatives"), F.col("positive").alias("positives"))
+    wide = {c: F.col(c).cast("decimal(19,0)") for c in ("negative", "positive", "negatives", "positives")}
+    lead = wide["negative"] * wide["positives"] - wide["positive"] * wide["negatives"]
+    ranked = top_k_per_group(terms.join(totals, "category").withColumn("lead", lead).where("lead > 0"), ["category"], [F.desc("lead"), F.asc("term")], k, salt_col="term")
+    return ranked.select("category", "rank", "term", (F.col("negative") / F.col("negatives")).alias("negative_share"), (F.col("positive") / F.col("positives")).alias("positive_share"))
+
+
+def utc_year(ts_col: str, session_time_zone: str) -> F.Column:
+    """A timestamp's UTC calendar year, whatever the session time zone."""
+    return F.year(F.to_utc_timestamp(F.col(ts_col), session_time_zone))
+
+
+def business_sentiment_trend(scored: DataFrame, businesses: DataFrame, date_col: str = "date") -> DataFrame:
+    """Each known business's reviews and share of positive ones per UTC year of writing.
+
+    ``change`` compares the share with that of the latest earlier year with
+    reviews, however long ago; it is NULL in the first.  The window runs over a
+    business's years, never over its reviews.
+    """
+    year = utc_year(date_col, scored.sparkSession.conf.get("spark.sql.session.timeZone"))
+    per_year = scored.where(F.col("business_id").isNotNull()).groupBy("business_id", year.alias("year")).agg(
+        F.count("*").alias("reviews"), (F.count_if(F.col("sentiment") == "positive") / F.count("*")).alias("positive_share"))
+    names = businesses.select("business_id", "name").dropDuplicates(["business_id"])
+    before = F.lag("positive_share").over(Window.partitionBy("business_id").orderBy("year"))
+    return per_year.join(names, "business_id").select("business_id", "name", "year", "reviews", "positive_share", (F.col("positive_share") - before).alias("change"))
+
+
 def monthly_sentiment_counts(scored: DataFrame, date_col: str = "date") -> DataFrame:
     """Scored reviews per (UTC month of writing, sentiment)."""
     tz = scored.sparkSession.conf.get("spark.sql.session.timeZone")

@@ -16,9 +16,9 @@ from reviewlens.operators import cleaning, reports, scoring, training
 from reviewlens.operators.evaluation import weighted_f1
 from reviewlens.operators.features import DEFAULT_VOCABULARY_SIZE
 from reviewlens.plans import reporting, sql_common, tables
-from reviewlens.plans.modeling import Grid, balanced_rows, fit_tuned, model_rows, tuned_model
+from reviewlens.plans.modeling import Grid, balanced_rows, fit_tuned, model_rows, tuned_model, tuned_on_file
 from reviewlens.session import new_output_dir
-from reviewlens.sources import read_metrics_csv, write_single_csv, write_table
+from reviewlens.sources import read_metrics_csv, read_reviews, write_single_csv, write_table
 from reviewlens.sources.sinks import path_exists
 
 THRESHOLD = 0.7
@@ -192,6 +192,15 @@ SVM_METRICS = {
 }
 
 
+def _svm_metrics(tuned: training.TunedModel, predictions: DataFrame, kind: str) -> list[tuple[str, float]]:
+    """The chosen parameters and the F1 on the test rows among the predictions."""
+    test = predictions.where(F.col("split") == "test").select(
+        "label", F.col("prediction").cast("int").alias("prediction")
+    )
+    f1 = weighted_f1(test, [0, 1]).first()["f1"]
+    return list(zip(SVM_METRICS[kind], (tuned.best_reg_param, tuned.best_max_iter, f1 or 0.0), strict=True))
+
+
 def _report_svm(tuned: training.TunedModel, rows: DataFrame, kind: str, out_dir: str) -> DataFrame:
     """Write a tuned model's held-out predictions and its metrics; return the metrics."""
     spark = rows.sparkSession
@@ -202,12 +211,7 @@ def _report_svm(tuned: training.TunedModel, rows: DataFrame, kind: str, out_dir:
     )
     write_table(predictions, f"{out_dir}/predictions")
     scored = spark.read.parquet(f"{out_dir}/predictions")
-    test = scored.where(F.col("split") == "test").select(
-        "label", F.col("prediction").cast("int").alias("prediction")
-    )
-    f1 = weighted_f1(test, [0, 1]).first()["f1"]
-    values = (tuned.best_reg_param, tuned.best_max_iter, f1 or 0.0)
-    write_single_csv(_metrics(spark, list(zip(SVM_METRICS[kind], values, strict=True))), f"{out_dir}/metrics")
+    write_single_csv(_metrics(spark, _svm_metrics(tuned, scored, kind)), f"{out_dir}/metrics")
     return read_metrics_csv(spark, f"{out_dir}/metrics")
 
 
@@ -246,6 +250,31 @@ def tfidf_svm_job(spark: SparkSession, data_dir: str, balance: str = "train", gr
     return _report_svm(tuned, model_rows(spark, data_dir, balance), "tfidf", new_output_dir(spark, "tfidf_svm"))
 
 
+def train_from_file(
+    spark: SparkSession, reviews_path: str, out_path: str, vocabulary_size: int = DEFAULT_VOCABULARY_SIZE, grid: Grid = None
+) -> DataFrame:
+    """Train and test both classifiers on a review file and write all their metrics to ``out_path``.
+
+    The file is Parquet or JSON Lines, by its extension; JSON records may leave
+    out fields that are NULL.  Writes the six metrics of :data:`SVM_METRICS` as
+    one CSV file with a header.  An existing ``out_path`` is an error, raised
+    before anything is trained.
+    """
+    _claim(spark, out_path)
+    rows = training.training_rows(tables.spread(read_reviews(spark, reviews_path)))
+    metrics = []
+    for kind in SVM_METRICS:
+        tuned = tuned_on_file(spark, reviews_path, kind, vocabulary_size if kind == "count" else DEFAULT_VOCABULARY_SIZE, grid=grid)
+        metrics += _svm_metrics(tuned, training.predict(tuned.model, rows.where(F.col("split") == "test")), kind)
+    write_single_csv(_metrics(spark, metrics), out_path)
+    return read_metrics_csv(spark, out_path)
+
+
+def train_from_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test both classifiers on the folder's review file; returns the six metrics."""
+    return train_from_file(spark, tables.table_path(data_dir, "reviews"), new_output_dir(spark, "both_svms"))
+
+
 # Reference SQL (DuckDB over the same tables) stating what each job returns.
 
 PROFILE_METRICS_SQL = f"""

@@ -8,6 +8,7 @@ report on it, for as long as the review files keep their sizes and times.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -17,12 +18,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.labels import binary_label, encode_sentiment, sentiment_from_probability, ternary_label
 from reviewlens.operators import scoring, training
-from reviewlens.operators.evaluation import majority_baseline, majority_label_of, weighted_f1
+from reviewlens.operators.cleaning import drop_incomplete
+from reviewlens.operators.evaluation import majority_baseline, majority_label_of, weighted_f1, weighted_f1_from_counts
 from reviewlens.operators.features import DEFAULT_VOCABULARY_SIZE
-from reviewlens.operators.sampling import undersample
+from reviewlens.operators.reports import utc_year
+from reviewlens.operators.sampling import train_valid_test_split, undersample
 from reviewlens.plans import sql_common, tables
 from reviewlens.session import new_output_dir
+from reviewlens.sources import read_reviews
 from reviewlens.sources.sinks import file_versions
 
 _lock = threading.Lock()
@@ -83,13 +88,26 @@ def tuned_model(
     balance: str = "train",
     grid: Grid = None,
 ) -> training.TunedModel:
-    """:func:`fit_tuned` on the reviews of a folder, fitted once per application while their files stay the same."""
-    files = file_versions(spark, tables.table_path(data_dir, "reviews"))
+    """:func:`tuned_on_file` for the reviews of a folder."""
+    return tuned_on_file(spark, tables.table_path(data_dir, "reviews"), kind, vocabulary_size, balance, grid)
+
+
+def tuned_on_file(
+    spark: SparkSession,
+    path: str,
+    kind: str,
+    vocabulary_size: int = DEFAULT_VOCABULARY_SIZE,
+    balance: str = "train",
+    grid: Grid = None,
+) -> training.TunedModel:
+    """:func:`fit_tuned` on a review file, fitted once per application while the file stays the same."""
+    files = file_versions(spark, path)
     key = (spark.sparkContext.applicationId, files, kind, vocabulary_size, balance, str(grid))
     with _lock:
         if key in _tuned:
             return _tuned[key]
-    tuned = fit_tuned(model_rows(spark, data_dir, balance if kind == "tfidf" else "train"), kind, vocabulary_size, balance, grid)
+    rows = balanced_rows(training.training_rows(tables.spread(read_reviews(spark, path))), balance if kind == "tfidf" else "train")
+    tuned = fit_tuned(rows, kind, vocabulary_size, balance, grid)
     with _lock:
         _tuned[key] = tuned
     return tuned
@@ -246,6 +264,84 @@ def score_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return result["scored"]
 
 
+def train_on_embeddings(
+    reviews: DataFrame, scorer: scoring.Scorer, make_encoder: Callable | None = None, threshold: float = 0.7, max_iter: int = 50, reg_param: float = 0.01
+) -> DataFrame:
+    """Train a three-class classifier on sentence embeddings and compare it with a scorer.
+
+    ``make_encoder`` supplies the sentence encoder, as in
+    :func:`reviewlens.operators.scoring.embed_documents`; without one, the
+    offline encoder embeds the texts.  The encoder sees raw texts, and the
+    classifier learns from the training rows alone.
+
+    Returns one row about the test rows: ``test_rows`` and the weighted F1 of
+    the classifier, of the scorer, and of always predicting the most frequent
+    training label (the higher one on a tie).  Training rows of fewer than two
+    labels are an error.
+    """
+    labelled = drop_incomplete(reviews).select("review_id", "text", ternary_label("stars").alias("label"))
+    rows = train_valid_test_split(labelled)
+
+    def embedded(split: str) -> DataFrame:
+        vectors = scoring.embed_documents(rows.where(F.col("split") == split), make_encoder=make_encoder)
+        return vectors.withColumn("features", array_to_vector("embedding"))
+
+    train, persisted = training.sized_for_fitting(embedded("train").select("features", "label"))
+    try:
+        frequent = train.groupBy("label").count().orderBy(F.desc("count"), F.desc("label")).collect()
+        if len(frequent) < 2:
+            raise ValueError(f"training needs reviews of two labels or more, found {len(frequent)}")
+        model = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg_param).fit(train)
+    finally:
+        persisted.unpersist()
+
+    predicted = scorer(model.transform(embedded("test")).select("text", "label", F.col("prediction").cast("int").alias("classifier")))
+    sentiment = encode_sentiment(sentiment_from_probability("p_positive", threshold))
+    counts = predicted.groupBy("label", "classifier", sentiment.alias("scorer")).count()
+    # At most one row for each combination of three labels.
+    spark = reviews.sparkSession
+    counts = spark.createDataFrame(counts.collect(), counts.schema).withColumn("majority", F.lit(frequent[0]["label"]))
+    f1 = {name: weighted_f1_from_counts(counts, [0, 1, 2], prediction=name).first() for name in ("classifier", "scorer", "majority")}
+    values = [f1["majority"]["rows"] or 0, *[f1[name]["f1"] or 0.0 for name in ("classifier", "scorer", "majority")]]
+    return spark.createDataFrame([values], "test_rows bigint, classifier_f1 double, scorer_f1 double, majority_f1 double")
+
+
+def train_on_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A three-class classifier on review embeddings against the lexicon scorer, on the same test reviews."""
+    return train_on_embeddings(tables.reviews(spark, data_dir), scoring.lexicon_scorer(tables.lexicon(spark, data_dir)))
+
+
+def model_ageing(reviews: DataFrame, cutoff: int = 2020, max_iter: int = 100, reg_param: float = 0.01) -> DataFrame:
+    """Train on reviews written before the year ``cutoff`` and evaluate on each year from then on.
+
+    Balancing, IDF weights and the SVM see the earlier reviews alone.  Returns
+    ``year, reviews, f1, majority_f1`` for every year that has complete reviews;
+    ``majority_f1`` belongs to always predicting the label most frequent before
+    the cutoff (1 on a tie).  Fewer than two labels before it are an error.
+    """
+    year = utc_year("date", reviews.sparkSession.conf.get("spark.sql.session.timeZone"))
+    complete = drop_incomplete(reviews).select("review_id", year.alias("year"), binary_label("stars").alias("label"), training.filtered_tokens("text").alias("filtered"))
+    earlier = complete.where(F.col("year") < cutoff)
+    train, persisted = training.sized_for_fitting(undersample(earlier, "label"))
+    try:
+        model = Pipeline(stages=[*training.tfidf_features(), training.svm(max_iter, reg_param)]).fit(train)
+    finally:
+        persisted.unpersist()
+    later = training.predict(model, complete.where(F.col("year") >= cutoff))
+    counts = later.groupBy("year", "label", F.col("prediction").cast("int").alias("prediction")).count()
+    # Both measures come from the few counts of each year, so later reviews are scored once.
+    both = counts.withColumn("majority", F.lit(majority_label_of(earlier))).select(
+        "year", "label", "count", F.explode(F.create_map(F.lit("f1"), "prediction", F.lit("majority_f1"), "majority")).alias("measure", "prediction"))
+    by_year = weighted_f1_from_counts(both, [0, 1], group_by=["year", "measure"])
+    measured = by_year.groupBy("year").agg(F.first("rows").alias("reviews"), *[F.max(F.when(F.col("measure") == m, F.col("f1"))).alias(m) for m in ("f1", "majority_f1")])
+    return measured.select("year", "reviews", "f1", "majority_f1")
+
+
+def model_ageing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a classifier trained on reviews from before 2020 does in each later year."""
+    return model_ageing(tables.reviews(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the same tables) for the majority baseline.
 
 MAJORITY_BASELINE_F1_SQL = f"""

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.labels import encode_sentiment, ternary_label
+from reviewlens.functions.labels import binary_label, encode_sentiment, ternary_label
 from reviewlens.operators import cleaning, reports, scoring
 from reviewlens.operators.evaluation import confusion_matrix as confusion_counts
 from reviewlens.operators.evaluation import weighted_f1 as weighted_f1_of
 from reviewlens.operators.evaluation import weighted_f1_from_counts
+from reviewlens.operators.training import filtered_tokens
 from reviewlens.plans import sql_common, tables
 
 THRESHOLD = 0.7
@@ -155,6 +156,19 @@ def monthly_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_sentiment_counts(scored)
 
 
+def business_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known business's share of positive reviews from year to year, with its change."""
+    scored = scored_reviews(spark, data_dir, ["review_id", "business_id", "date"])
+    return reports.business_sentiment_trend(scored, tables.businesses(spark, data_dir))
+
+
+def category_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms of each category that most set its negative reviews apart from its positive ones."""
+    complete = cleaning.drop_incomplete(tables.reviews(spark, data_dir))
+    labelled = complete.select("business_id", binary_label("stars").alias("label"), filtered_tokens("text").alias("filtered"))
+    return reports.category_complaint_terms(labelled, tables.businesses(spark, data_dir))
+
+
 def labelled_predictions(scored: DataFrame) -> DataFrame:
     """Three-class star label against the encoded predicted sentiment."""
     return scored.select(
@@ -370,3 +384,27 @@ SELECT user_id, count(*) AS reviews, count(DISTINCT business_id) AS businesses,
        count(*) FILTER (WHERE sentiment = 'positive') / count(*) AS positive_share
 FROM ({sql_common.SCORED_LABELLED}) s GROUP BY user_id
 """
+
+BUSINESS_SENTIMENT_TREND_SQL = f"""
+WITH y AS (SELECT business_id, CAST(year(date AT TIME ZONE 'UTC') AS INTEGER) AS year, count(*) AS reviews,
+                  count(*) FILTER (WHERE sentiment = 'positive') / count(*) AS positive_share
+           FROM ({sql_common.SCORED_LABELLED}) s WHERE business_id IS NOT NULL GROUP BY ALL)
+SELECT b.business_id, b.name, y.year, y.reviews, y.positive_share,
+       y.positive_share - lag(y.positive_share) OVER (PARTITION BY b.business_id ORDER BY y.year) AS change
+FROM y JOIN (SELECT DISTINCT business_id, name FROM businesses) b ON b.business_id = y.business_id
+"""
+
+CATEGORY_COMPLAINT_TERMS_SQL = f"""
+WITH c AS (SELECT DISTINCT business_id, unnest(string_split(categories, ', ')) AS category FROM businesses),
+     r AS (SELECT c.category, {sql_common.BINARY_LABEL} AS label, list_distinct({sql_common.filtered()}) AS terms
+           FROM ({sql_common.COMPLETE_REVIEWS}) v JOIN c ON c.business_id = v.business_id),
+     n AS (SELECT category, count(*) FILTER (WHERE label = 0) AS negatives, count(*) FILTER (WHERE label = 1) AS positives
+           FROM r GROUP BY category),
+     t AS (SELECT category, term, count(*) FILTER (WHERE label = 0) AS negative, count(*) FILTER (WHERE label = 1) AS positive
+           FROM (SELECT category, label, unnest(terms) AS term FROM r) u GROUP BY category, term),
+     d AS (SELECT *, negative::HUGEINT * positives - positive::HUGEINT * negatives AS lead
+           FROM t JOIN n USING (category) WHERE negatives > 0 AND positives > 0)
+SELECT category, CAST(rank AS INTEGER) AS rank, term, negative / negatives AS negative_share, positive / positives AS positive_share
+FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY lead DESC, term) AS rank FROM d WHERE lead > 0) k
+WHERE rank <= 10
+"""

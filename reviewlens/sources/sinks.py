@@ -69,6 +69,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
     """Path, size and modification time of every file that ``path`` holds."""
     jvm = spark.sparkContext._jvm

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.operators import scoring
 from reviewlens.sources.schemas import REVIEW_SCHEMA
-from reviewlens.sources.sinks import child_names, is_file
+from reviewlens.sources.sinks import child_names, is_file, path_exists, remove_folder
 
 THRESHOLD = 0.7
+#: Parts in which the reviews of one business meet its record.
+JOIN_PARTS = 16
+#: Micro-batches after which all running counts are written together.
+BATCHES_PER_SNAPSHOT = 20
+COUNTS_SCHEMA = "state string, sentiment string, count bigint"
 
 
 def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,52 +76,68 @@ def start_state_counts(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep running per-(state, sentiment) counts and publish them after each micro-batch.
+    """Keep running per-(state, sentiment) counts and publish those that each micro-batch changes.
+
+    The state holds one count per (state, sentiment).  Each batch writes the new
+    totals of the counts it changed to ``output_path/batch_id=<n>``; running a
+    batch again writes the same totals to the same folder, so a restart never
+    counts twice.  Every :data:`BATCHES_PER_SNAPSHOT` batches, all counts are
+    written together, and earlier folders written by this run are removed once
+    the next batch starts, when no restart can need them.
 
-    The state holds counts per (business_id, sentiment), combined map-side in
-    every batch, so a hot business never becomes a hot group.  Each batch
-    publishes the full table to ``output_path/batch_id=<n>`` after joining the
-    counts with the static business table; re-running a batch rewrites the
-    same folder, so a restart never double counts.
+    A business may have a large share of the arriving reviews, so they meet its
+    record in several parts.
     """
+    spark = stream.sparkSession
     scored = scoring.score_reviews(stream, scoring.lexicon_scorer(lexicon), THRESHOLD)
-    per_business = (
-        scored.where(F.col("business_id").isNotNull()).groupBy("business_id", "sentiment").count()
-    )
-    states = businesses.select("business_id", "state")
+    part = F.pmod(F.xxhash64("review_id"), F.lit(JOIN_PARTS)).cast("int")
+    states = businesses.select("business_id", "state", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))).alias("part"))
+    counts = scored.withColumn("part", part).join(states, ["business_id", "part"]).groupBy("state", "sentiment").count()
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = (
-            batch.join(states, "business_id", "inner")
-            .groupBy("state", "sentiment")
-            .agg(F.sum("count").cast("bigint").alias("count"))
-        )
-        counts.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        snapshots = [name for name in written if name.startswith("snapshot_id=")]
+        for name in written[: written.index(snapshots[-1])] if snapshots else []:
+            remove_folder(spark, f"{output_path}/{name}")
+            written.remove(name)
+        batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        written.append(f"batch_id={batch_id}")
+        name = f"snapshot_id={batch_id}"
+        if batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1 and not _complete(spark, f"{output_path}/{name}"):
+            latest_state_counts(spark, output_path).coalesce(1).write.mode("overwrite").parquet(f"{output_path}/{name}")
+            written.append(name)
 
     writer = (
-        per_business.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
     )
     return _trigger(writer, available_now, processing_time).start()
 
 
+def _complete(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, folder) and "_SUCCESS" in child_names(spark, folder)
+
+
 def latest_state_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The most recently published per-state counts.
+    """The published per-state counts: the newest snapshot with the totals changed since.
 
-    The newest version is found by listing the version folders, so reading it
-    never scans the older versions.  A version still being written is passed over.
+    Folders older than the snapshot are not read, and one still being written is
+    passed over.
     """
-    versions = [
-        int(name.split("=", 1)[1])
-        for name in child_names(spark, output_path)
-        if name.startswith("batch_id=") and name.split("=", 1)[1].isdigit()
-    ]
-    for version in sorted(versions, reverse=True):
-        folder = f"{output_path}/batch_id={version}"
-        if "_SUCCESS" in child_names(spark, folder):
-            return spark.read.parquet(folder)
-    raise FileNotFoundError(f"no published counts under {output_path}")
+    found: dict[str, list[int]] = {"snapshot": [], "batch": []}
+    for name in child_names(spark, output_path):
+        kind, _, number = name.partition("_id=")
+        if kind in found and number.isdigit() and _complete(spark, f"{output_path}/{name}"):
+            found[kind].append(int(number))
+    newest = max(found["snapshot"], default=-1)
+    folders = [(n, f"{output_path}/batch_id={n}") for n in found["batch"] if n > newest]
+    folders += [(newest, f"{output_path}/snapshot_id={newest}")] if newest >= 0 else []
+    if not folders:
+        raise FileNotFoundError(f"no published counts under {output_path}")
+    tables = [spark.read.schema(COUNTS_SCHEMA).parquet(path).withColumn("version", F.lit(n)) for n, path in folders]
+    newest_total = F.max_by("count", "version").alias("count")
+    return reduce(DataFrame.union, tables).groupBy("state", "sentiment").agg(newest_total)
 
 
 def start_monthly_counts(

@@ -84,5 +84,7 @@ def test_command_line_scoring(spark, sf0001, tmp_path, capsys):
     ])
     assert "f1_score" in capsys.readouterr().out
     assert len(data_files(spark, f"{out}/metrics")) == 1
+    main(["ingest", "--reviews", f"{sf0001}/reviews.parquet", "--businesses", f"{sf0001}/businesses.parquet", "--store", str(tmp_path / "store")])
+    assert "null_text" in capsys.readouterr().out
     main(["query", "state_sentiment_pivot", "--data", sf0001, "--show", "3"])
     assert "positive" in capsys.readouterr().out

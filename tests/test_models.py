@@ -1,11 +1,13 @@
 """The classifier views and jobs, with a small grid so that each search takes seconds."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.__main__ import _find_query
-from reviewlens.operators import training
+from reviewlens.operators import scoring, training
 from reviewlens.plans import jobs, modeling, tables, text_prep
+from reviewlens.sources.sinks import data_files
 
 GRID = ([5], [0.01, 0.1])
 
@@ -80,3 +82,50 @@ def test_command_finds_the_view_and_not_the_column_function():
     assert _find_query("ternary_label") is text_prep.ternary_label
     with pytest.raises(SystemExit):
         _find_query("DataFrame")
+
+
+def test_one_run_reports_both_models_from_either_file_format(spark, sf0001, tmp_path):
+    # The JSON export leaves out NULL fields.
+    tables.raw_reviews(spark, sf0001).coalesce(1).write.option("ignoreNullFields", True).json(str(tmp_path / "reviews.json"))
+    found = {}
+    for path in (tables.table_path(sf0001, "reviews"), str(tmp_path / "reviews.json")):
+        out = str(tmp_path / f"out{len(found)}")
+        found[path] = {r.metric: r.value for r in jobs.train_from_file(spark, path, out, 50, GRID).collect()}
+        assert len(data_files(spark, out)) == 1
+    from_parquet, from_json = found.values()
+    own = [*jobs.count_svm_job(spark, sf0001, 50, GRID).collect(), *jobs.tfidf_svm_job(spark, sf0001, grid=GRID).collect()]
+    assert from_parquet == pytest.approx({r.metric: r.value for r in own})
+    assert from_json == pytest.approx(from_parquet)
+    with pytest.raises(FileExistsError):
+        jobs.train_from_file(spark, path, out, 50, GRID)
+
+
+def test_only_the_classifier_depends_on_the_encoder(spark, sf0001):
+    def lengths():
+        """An encoder that knows nothing but how long a text is."""
+        return lambda texts: np.array([[len(str(t)) % 7, 1.0] for t in texts], dtype=np.float32)
+
+    reviews, scorer = tables.reviews(spark, sf0001), scoring.lexicon_scorer(tables.lexicon(spark, sf0001))
+    offline = modeling.train_on_embeddings_job(spark, sf0001).first()
+    other = modeling.train_on_embeddings(reviews, scorer, lengths).first()
+    assert (offline.test_rows, offline.scorer_f1, offline.majority_f1) == (other.test_rows, other.scorer_f1, other.majority_f1)
+    assert offline.classifier_f1 > other.classifier_f1 >= other.majority_f1 - 0.05
+    test = text_prep.train_valid_test_split(spark, sf0001).where("split = 'test'")
+    assert offline.test_rows == test.count()
+    with pytest.raises(ValueError):
+        modeling.train_on_embeddings(reviews.where("stars = 5"), scorer)
+
+
+def test_later_reviews_never_shape_the_aged_model(spark, sf0001):
+    reviews = tables.reviews(spark, sf0001)
+    years = {r.year: r for r in modeling.model_ageing(reviews, 2018).collect()}
+    complete = {r.year: r["count"] for r in reviews.dropna().groupBy(F.year("date").alias("year")).count().collect()}
+    assert {y: r.reviews for y, r in years.items()} == {y: n for y, n in complete.items() if y >= 2018}
+    total = sum(r.reviews for r in years.values())
+    assert sum(r.reviews * (r.f1 - r.majority_f1) for r in years.values()) / total > -0.05
+    last = max(years)
+    cut = {r.year: r for r in modeling.model_ageing(reviews.where(F.year("date") < last), 2018).collect()}
+    assert set(cut) == set(years) - {last}
+    assert all(tuple(r) == pytest.approx(tuple(years[y])) for y, r in cut.items())
+    with pytest.raises(ValueError):
+        modeling.model_ageing(reviews.where("stars = 5"), 2018)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import compare
-from reviewlens.plans import jobs, modeling, reporting, text_prep
+from reviewlens.plans import ingestion, jobs, modeling, reporting, text_prep
 
 CASES = {
     "read_reviews": (reporting.read_reviews, reporting.READ_REVIEWS_SQL),
@@ -59,6 +59,9 @@ CASES = {
     "reviewer_activity": (reporting.reviewer_activity, reporting.REVIEWER_ACTIVITY_SQL),
     "pretrained_sentiment_job": (jobs.pretrained_sentiment_job, jobs.SCORING_METRICS_SQL),
     "write_metrics_csv": (jobs.write_metrics_csv, jobs.SCORING_METRICS_SQL),
+    "business_sentiment_trend": (reporting.business_sentiment_trend, reporting.BUSINESS_SENTIMENT_TREND_SQL),
+    "category_complaint_terms": (reporting.category_complaint_terms, reporting.CATEGORY_COMPLAINT_TERMS_SQL),
+    "ingest_reviews_job": (ingestion.ingest_reviews_job, ingestion.ACCEPTED_REVIEWS_SQL),
     "majority_baseline_f1": (modeling.majority_baseline_f1, modeling.MAJORITY_BASELINE_F1_SQL),
 }
 
@@ -70,7 +73,7 @@ def test_matches_reference_sql(spark, sf0001, name):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["score_reviews", "state_sentiment_pivot", "top_positive_businesses", "undersample_exact", "validate_reviews", "lemmatize_tokens", "business_sentiment_summary"])
+@pytest.mark.parametrize("name", ["score_reviews", "state_sentiment_pivot", "top_positive_businesses", "undersample_exact", "validate_reviews", "lemmatize_tokens", "business_sentiment_summary", "business_sentiment_trend", "category_complaint_terms", "ingest_reviews_job"])
 def test_matches_reference_sql_on_messy_tables(spark, test_data_dir, name):
     """The same check on a copy of the tables with extra NULLs, repeated rows and repeated keys."""
     odd = os.path.join(test_data_dir, "odd")

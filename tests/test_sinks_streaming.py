@@ -135,8 +135,42 @@ def test_monthly_watermark_drops_reviews_for_closed_months(spark, tmp_path):
 
 
 def test_counts_still_being_written_are_passed_over(spark, tmp_path):
-    from reviewlens.streaming.queries import latest_state_counts
-
-    spark.range(3).write.parquet(f"{tmp_path}/batch_id=1")
+    counts = spark.createDataFrame([("CA", "positive", 1), ("CA", "negative", 2), (None, "neutral", 3)], "state string, sentiment string, count bigint")
+    counts.write.parquet(f"{tmp_path}/batch_id=1")
     (tmp_path / "batch_id=2" / "_temporary").mkdir(parents=True)
-    assert latest_state_counts(spark, str(tmp_path)).count() == 3
+    assert queries.latest_state_counts(spark, str(tmp_path)).count() == 3
+
+
+def test_batches_publish_only_what_they_change_and_old_folders_go(spark, tmp_path, monkeypatch):
+    from reviewlens.sources.schemas import REVIEW_SCHEMA
+
+    monkeypatch.setattr(queries, "BATCHES_PER_SNAPSHOT", 3)
+    lexicon = spark.createDataFrame([("great", 1)], "term string, polarity int")
+    businesses = spark.createDataFrame([("b1", "CA"), ("b2", "NV"), ("b3", None)], "business_id string, state string")
+    inbox, out, ck = tmp_path / "inbox", str(tmp_path / "counts"), str(tmp_path / "ck")
+    inbox.mkdir()
+
+    def deliver(n, business):
+        # Made-up reviews for the test: two for one business, one for none.
+        rows = [(f"r{n}-{k}", "u", b, 5.0, 0, 0, 0, "great", None) for k, b in enumerate([business, business, "unknown"])]
+        spark.createDataFrame(rows, REVIEW_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"d{n}"))
+        next((tmp_path / f"d{n}").glob("*.parquet")).rename(inbox / f"{n}.parquet")
+
+    def run():
+        queries.start_state_counts(queries.review_stream(spark, str(inbox), 1), lexicon, businesses, out, ck).awaitTermination()
+        return {r.state: r["count"] for r in queries.latest_state_counts(spark, out).collect()}
+
+    for n, business in enumerate(["b1", "b2", "b3", "b1", "b1"]):
+        deliver(n, business)
+        # Files arrive in order of their modification time.
+        os.utime(inbox / f"{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    assert run() == {"CA": 6, "NV": 2, None: 2}
+    assert sorted(p.name for p in (tmp_path / "counts").iterdir()) == ["batch_id=3", "batch_id=4", "snapshot_id=2"]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/batch_id=4").collect()] == [("CA", "positive", 6)]
+
+    # A run that ended before its last batch was recorded does that batch again.
+    (tmp_path / "ck" / "commits" / "4").unlink()
+    (tmp_path / "ck" / "commits" / ".4.crc").unlink(missing_ok=True)
+    assert run() == {"CA": 6, "NV": 2, None: 2}
+    deliver(5, "b2")
+    assert run() == {"CA": 6, "NV": 4, None: 2}
