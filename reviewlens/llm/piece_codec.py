@@ -1,11 +1,15 @@
 """Encoding texts into subword ids and back, with bounded memory for texts of any length.
 
-The best segmentation maximises the sum of piece scores.  It is found by a
-streaming Viterbi search: scores are kept only for the positions that the
-longest piece can still reach, and ids are committed as soon as the best paths
-to all of those positions run through one common boundary.  No piece continues
-past a blank, so the paths always meet there, and the ids of a word can be
-reused wherever it occurs again.
+The segmentation is found by a streaming Viterbi search: paths are kept only for
+the positions that the longest piece can still reach, and ids are committed as
+soon as the paths to all of those positions run through one common boundary.
+No piece continues past a blank, so the paths always meet there, and the ids of
+a word can be reused wherever it occurs again.
+
+A unigram model prefers the path with the highest sum of piece scores.  A model
+that merges pieces by rank (byte-pair encoding) leaves one path to each
+position: a piece may follow another only if merging the text of the two would
+leave exactly these two.
 """
 
 from __future__ import annotations
@@ -27,7 +31,9 @@ from reviewlens.llm.text_arrays import text_slices
 #: The character that stands for a blank inside pieces.
 BLANK = "▁"
 #: Words whose ids a worker remembers; it starts anew beyond them.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+#: Pairs of neighbouring pieces that a worker remembers to fit or not.
+REMEMBERED_PAIRS = 300_000
 #: The score of what no path reaches.
 NEVER = float("-inf")
 
@@ -35,8 +41,15 @@ NEVER = float("-inf")
 class PieceCodec:
     """A vocabulary of scored pieces with single bytes to fall back on."""
 
-    def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int]):
-        """``pieces[i]`` is the text and score of id ``i`` (empty text: never chosen); ``byte_ids[b]`` is the id of byte ``b``."""
+    def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int], merges: bool = False):
+        """``pieces[i]`` is the text and score of id ``i`` (empty text: never chosen); ``byte_ids[b]`` is the id of byte ``b``.
+
+        With ``merges``, scores are the order in which neighbours merge into pieces.
+        """
+        self.merges = merges
+        #: For each id (-1: none), the ids that may follow it or not.
+        self.followers: dict[int, dict[int, bool]] = {}
+        self.pairs = 0
         self.ids = {text: (score, number) for number, (text, score) in enumerate(pieces) if text}
         #: Pieces as a tree by character; a node holds its children, and the score and id of the piece that ends there.
         self.tree: dict[str, list] = {}
@@ -60,16 +73,35 @@ class PieceCodec:
     @classmethod
     def load(cls, model_path: str) -> PieceCodec:
         import sentencepiece
+        from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        trained = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto()).trainer_spec
         numbers = range(model.get_piece_size())
         special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i) for i in numbers]
         pieces = [("" if special[i] else model.id_to_piece(i), model.get_score(i)) for i in numbers]
-        return cls(pieces, [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        return cls(pieces, [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], trained.model_type == trained.BPE)
+
+    def _merged(self, text: str) -> list[str]:
+        """A short text after all merges: the neighbours with the best score first, the leftmost of equals."""
+        parts = list(text)
+        while True:
+            joined = [(-self.ids[both][0], k) for k, both in enumerate(a + b for a, b in pairwise(parts)) if both in self.ids]
+            if not joined:
+                return parts
+            k = min(joined)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+
+    def _may_follow(self, before: str, piece: str) -> bool:
+        """Whether merging leaves ``piece`` after ``before``, which is empty at the start and after single bytes."""
+        self.pairs += 1
+        return self._merged(before + piece) == [part for part in (before, piece) if part]
 
     def segment(self, text: str) -> Iterator[int]:
-        """Ids of the best segmentation, each yielded as soon as no later character can change it."""
-        tree, longest, unknown, length = self.tree, self.longest, self.unknown, len(text)
+        """Ids of the segmentation, each yielded as soon as no later character can change it."""
+        tree, longest, unknown, length, merges = self.tree, self.longest, self.unknown, len(text), self.merges
+        if self.pairs >= REMEMBERED_PAIRS:
+            self.followers, self.pairs = {}, 0
         # The window starts at the last committed boundary.  For each position from there: the best
         # score of a path to it, and the length and id (-1: single bytes) of that path's last piece.
         scores, lengths, numbers = [0.0], [0], [-1]
@@ -94,13 +126,23 @@ class PieceCodec:
             score = scores[position]
             if score > NEVER:
                 start, end, children = committed + position, position, tree
+                known = self.followers.setdefault(numbers[position], {})
                 for character in text[start : start + longest]:
                     node = children.get(character)
                     if node is None:
                         break
                     end += 1
                     children, value, number = node
-                    if score + value > scores[end]:
+                    if merges:
+                        if number < 0 or scores[end] > NEVER:  # only one path leads to each position
+                            continue
+                        fits = known.get(number)
+                        if fits is None:
+                            before = text[start - lengths[position] : start] if numbers[position] >= 0 else ""
+                            fits = known[number] = self._may_follow(before, text[start : committed + end])
+                        if fits:
+                            scores[end], lengths[end], numbers[end] = 0.0, end - position, number
+                    elif score + value > scores[end]:
                         scores[end], lengths[end], numbers[end] = score + value, end - position, number
                 if score + unknown > scores[position + 1] and text[start] not in self.ids:
                     scores[position + 1], lengths[position + 1], numbers[position + 1] = score + unknown, 1, -1
