@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.text_arrays import distinct_words, split_words, text_slices
-from reviewlens.llm.token_counts import WordMemory, load_tokenizer
+from reviewlens.llm.token_counts import word_ids
 from reviewlens.session import new_output_dir
 
 #: Pieces that one task packs together.
@@ -36,8 +36,7 @@ def token_pieces(df: DataFrame, tokenizer_path: str, capacity: int = 2048, separ
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        encode = WordMemory(lambda words: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        encode = word_ids(tokenizer_path)
         end = np.array([separator], "<u4").tobytes()
         for batch in text_slices(batches):
             offsets, words = split_words(batch.column("text"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,13 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.text_arrays import distinct_words, split_words, text_slices
 
-#: Words whose result a worker remembers between batches; it starts anew beyond them.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose result a worker remembers once they came again, and words that came only once so far.
+REMEMBERED_WORDS = 400_000
+RECENT_WORDS = 200_000
+#: Punctuation that often follows a word.
+CLOSING_MARKS = ".,;:!?"
+#: Words that are tokenised in one call.
+WORDS_PER_CALL = 5_000
 
 
 def load_tokenizer(path: str):
@@ -35,17 +41,68 @@ def load_tokenizer(path: str):
 
 
 class WordMemory:
-    """Results per word, computed in bulk for the words not seen lately."""
+    """Results per word, computed in bulk for the words not seen lately.
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = REMEMBERED_WORDS):
-        self.compute, self.limit, self.known = compute, limit, {}
+    Most distinct words are rare, so those that come again are kept apart and
+    outlive the others.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = REMEMBERED_WORDS, recent_limit: int = RECENT_WORDS):
+        self.compute, self.limit, self.recent_limit = compute, limit, recent_limit
+        self.known, self.recent = {}, {}
 
     def __call__(self, words: list[str]) -> list:
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, words
-        self.known.update(zip(new, self.compute(new), strict=True))
-        return [self.known[word] for word in words]
+        """Results for distinct words."""
+        if len(self.known) > self.limit:
+            self.known = {}
+        if len(self.recent) > self.recent_limit:
+            self.recent = {}
+        known, recent = self.known, self.recent
+        others = [word for word in words if word not in known]
+        again = [word for word in others if word in recent]
+        known.update((word, recent.pop(word)) for word in again)
+        new = [word for word in others if word not in known] if again else others
+        for start in range(0, len(new), WORDS_PER_CALL):
+            some = new[start : start + WORDS_PER_CALL]
+            recent.update(zip(some, self.compute(some), strict=True))
+        return [known[word] if word in known else recent[word] for word in words]
+
+
+def _cuts_before_marks(tokenizer) -> bool:
+    """Whether closing punctuation after a letter or digit always starts a token of its own."""
+    if tokenizer.pre_tokenizer is None:
+        return False
+    return all([piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(f"a{mark}")] == ["a", mark] for mark in [*CLOSING_MARKS, CLOSING_MARKS])
+
+
+def _remembered(tokenizer_path: str, convert: Callable[[object], object]) -> WordMemory:
+    """``convert`` of each word's encoding; a word and the same word before a comma are tokenised once."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    plain = WordMemory(lambda words: [convert(e) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    if not _cuts_before_marks(tokenizer):
+        return plain
+
+    def compute(words: list[str]) -> list:
+        stems = [word.rstrip(CLOSING_MARKS) for word in words]
+        stems = [stem if stem and stem[-1].isalnum() else word for stem, word in zip(stems, words, strict=True)]
+        marks = [word[len(stem) :] for stem, word in zip(stems, words, strict=True)]
+        distinct = list({*stems, *marks} - {""})
+        found = dict(zip(distinct, plain(distinct), strict=True))
+        return [found[stem] + found[mark] if mark else found[stem] for stem, mark in zip(stems, marks, strict=True)]
+
+    return WordMemory(compute)
+
+
+@cache
+def word_ids(tokenizer_path: str) -> WordMemory:
+    """The ids of words as little-endian unsigned 32-bit integers, remembered by a worker for all tasks that it runs."""
+    return _remembered(tokenizer_path, lambda encoding: np.array(encoding.ids, "<u4").tobytes())
+
+
+@cache
+def word_lengths(tokenizer_path: str) -> WordMemory:
+    """The numbers of tokens of words, remembered likewise."""
+    return _remembered(tokenizer_path, len)
 
 
 def count_tokens(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", limit: int = 2048) -> DataFrame:
@@ -56,8 +113,7 @@ def count_tokens(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", tex
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        lengths = WordMemory(lambda words: [len(e) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        lengths = word_lengths(tokenizer_path)
         for batch in text_slices(batches):
             offsets, words = split_words(batch.column("text"))
             codes, vocabulary = distinct_words(words)
