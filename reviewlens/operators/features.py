@@ -2,8 +2,8 @@
 
 Vectors are MLlib sparse vectors, produced by MLlib's own transformers so that
 training and the long-form views agree bucket for bucket.  The long-form views
-(``review_id, index, value`` rows) unpack a sparse vector through its JSON
-form, which stays in the JVM and never materialises the dense vector.
+(``review_id, index, value`` rows) unpack a sparse vector's stored entries in
+the JVM and never materialise the dense vector.
 """
 
 from __future__ import annotations
