@@ -30,8 +30,9 @@ from reviewlens.llm.text_arrays import text_slices
 
 #: The character that stands for a blank inside pieces.
 BLANK = "▁"
-#: Words whose ids a worker remembers; it starts anew beyond them.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a worker remembers once they came again, and words that came only once so far.
+REMEMBERED_WORDS = 400_000
+RECENT_WORDS = 200_000
 #: Pairs of neighbouring pieces that a worker remembers to fit or not.
 REMEMBERED_PAIRS = 300_000
 #: The score of what no path reaches.
@@ -69,6 +70,7 @@ class PieceCodec:
             decoded[number] = bytes([byte])
         self.decoded = pa.array(decoded, pa.binary())
         self.words: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, model_path: str) -> PieceCodec:
@@ -163,11 +165,14 @@ class PieceCodec:
     def _word_ids(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
-            ids = array("I", self.segment(word.replace(" ", BLANK))).tobytes()
+            ids = self.recent.pop(word, None)
+            known, most = (self.recent, RECENT_WORDS) if ids is None else (self.words, REMEMBERED_WORDS)
+            if ids is None:
+                ids = array("I", self.segment(word.replace(" ", BLANK))).tobytes()
             if len(word) < 64:
-                if len(self.words) >= REMEMBERED_WORDS:
-                    self.words.clear()
-                self.words[word] = ids
+                if len(known) >= most:
+                    known.clear()
+                known[word] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
