@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import binary_label, encode_sentiment, sentiment_from_probability, ternary_label
-from reviewlens.operators import scoring, training
+from reviewlens.operators import explanations, scoring, training
 from reviewlens.operators.cleaning import drop_incomplete
 from reviewlens.operators.evaluation import majority_baseline, majority_label_of, weighted_f1, weighted_f1_from_counts
 from reviewlens.operators.features import DEFAULT_VOCABULARY_SIZE
@@ -151,6 +151,12 @@ def svm_confusion_matrix(spark: SparkSession, data_dir: str, grid: Grid = None)
     return test.groupBy("label", F.col("prediction").cast("int").alias("prediction")).count()
 
 
+def explain_errors_job(spark: SparkSession, data_dir: str, grid: Grid = None) -> DataFrame:
+    """Test rows that the tuned TF-IDF SVM gets wrong, with the terms that misled it."""
+    model = tuned_model(spark, data_dir, "tfidf", grid=grid).model
+    return explanations.explain_errors(model, prepared_rows(spark, data_dir).where(F.col("split") == "test"))
+
+
 def majority_baseline_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 of always predicting the training majority label on the test rows."""
     return majority_baseline(prepared_rows(spark, data_dir).select("label", "split"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import binary_label, encode_sentiment, ternary_label
-from reviewlens.operators import cleaning, reports, scoring
+from reviewlens.operators import aspects, cleaning, quotes, ratings, reports, scoring
 from reviewlens.operators.evaluation import confusion_matrix as confusion_counts
 from reviewlens.operators.evaluation import weighted_f1 as weighted_f1_of
 from reviewlens.operators.evaluation import weighted_f1_from_counts
@@ -169,6 +169,23 @@ def category_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_complaint_terms(labelled, tables.businesses(spark, data_dir))
 
 
+def adjusted_business_ratings_job(spark: SparkSession, data_dir: str, strength: float = 5.0) -> DataFrame:
+    """Each known business's mean stars, and its stars after correcting for strict and generous reviewers."""
+    return ratings.adjusted_business_ratings(tables.raw_reviews(spark, data_dir), tables.businesses(spark, data_dir), strength)
+
+
+def aspect_sentiment_job(spark: SparkSession, data_dir: str, aspect_words: list[str] | None = None) -> DataFrame:
+    """What customers praise and criticise at each known business, by the sentences that mention it."""
+    scorer = scoring.lexicon_scorer(tables.lexicon(spark, data_dir))
+    return aspects.aspect_sentiment(tables.reviews(spark, data_dir), tables.businesses(spark, data_dir), tables.lemmas(spark, data_dir), scorer, aspect_words, THRESHOLD)
+
+
+def business_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most useful positive and negative review of each known business, to quote in its report."""
+    scored = scored_reviews(spark, data_dir, ["review_id", "business_id", "useful", "date"])
+    return quotes.business_quotes(scored, tables.raw_reviews(spark, data_dir), tables.businesses(spark, data_dir))
+
+
 def labelled_predictions(scored: DataFrame) -> DataFrame:
     """Three-class star label against the encoded predicted sentiment."""
     return scored.select(
@@ -408,3 +425,30 @@ SELECT category, CAST(rank AS INTEGER) AS rank, term, negative / negatives AS ne
 FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY lead DESC, term) AS rank FROM d WHERE lead > 0) k
 WHERE rank <= 10
 """
+
+BUSINESS_QUOTES_SQL = f"""
+WITH s AS (SELECT DISTINCT review_id, business_id, sentiment FROM ({sql_common.SCORED_LABELLED}) l WHERE sentiment <> 'neutral'),
+     q AS (SELECT s.business_id, s.sentiment, r.review_id, r.useful, r.date, r.text,
+                  row_number() OVER (PARTITION BY s.business_id, s.sentiment
+                                     ORDER BY r.useful DESC NULLS LAST, r.date DESC NULLS LAST, r.review_id) AS place
+           FROM s JOIN (SELECT DISTINCT review_id, useful, date, text FROM reviews) r ON r.review_id = s.review_id)
+SELECT q.business_id, b.name, q.sentiment, q.review_id, q.useful, CAST(q.date AT TIME ZONE 'UTC' AS TIMESTAMP) AS date, q.text
+FROM q JOIN (SELECT DISTINCT business_id, name FROM businesses) b ON b.business_id = q.business_id WHERE q.place = 1
+"""
+
+_ASPECTS_LIST = "[" + ", ".join(f"'{aspect}'" for aspect in aspects.DEFAULT_ASPECTS) + "]"
+
+ASPECT_SENTIMENT_SQL = f"""
+WITH parts AS (SELECT business_id, unnest(string_split(regexp_replace(text, '([.!?])([ \\t\\r])', '\\1' || chr(10) || '\\2', 'g'), chr(10))) AS text
+               FROM reviews WHERE text IS NOT NULL),
+     sentences AS (SELECT row_number() OVER () AS n, business_id, regexp_extract_all(lower(text), '[a-z]+') AS terms FROM parts),
+     words AS (SELECT n, business_id, unnest(terms) AS word FROM sentences),
+     hits AS (SELECT n, sum(polarity) AS lead FROM words JOIN sentiment_lexicon ON term = word GROUP BY n),
+     named AS (SELECT n, business_id, word AS aspect FROM words WHERE list_contains({_ASPECTS_LIST}, word)
+               UNION SELECT n, business_id, l.lemma FROM words JOIN lemma_dictionary l ON l.word = words.word WHERE list_contains({_ASPECTS_LIST}, l.lemma)),
+     scored AS (SELECT named.*, 1.0 / (1.0 + exp(-coalesce(lead, 0))) AS p FROM named LEFT JOIN hits ON hits.n = named.n)
+SELECT b.business_id, b.name, aspect, count(*) AS mentions, count(*) FILTER (WHERE p >= 0.7) AS positive,
+       count(*) FILTER (WHERE p < 0.7 AND 1.0 - p < 0.7) AS neutral, count(*) FILTER (WHERE 1.0 - p >= 0.7) AS negative
+FROM scored JOIN (SELECT DISTINCT business_id, name FROM businesses) b ON b.business_id = scored.business_id
+GROUP BY b.business_id, b.name, aspect
+"""

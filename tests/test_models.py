@@ -129,3 +129,18 @@ def test_later_reviews_never_shape_the_aged_model(spark, sf0001):
     assert all(tuple(r) == pytest.approx(tuple(years[y])) for y, r in cut.items())
     with pytest.raises(ValueError):
         modeling.model_ageing(reviews.where("stars = 5"), 2018)
+
+
+def test_errors_are_explained_by_the_terms_that_pushed_the_wrong_way(spark, sf0001):
+    model = modeling.tuned_model(spark, sf0001, "tfidf", grid=GRID).model
+    weights, idf, buckets = model.stages[-1].coefficients, model.stages[1].idf, model.stages[0].indexOf
+    test = {r.review_id: r for r in modeling.prepared_rows(spark, sf0001).where("split = 'test'").collect()}
+    wrong = modeling.svm_confusion_matrix(spark, sf0001, GRID).where("label <> prediction").agg(F.sum("count")).first()[0] or 0
+    rows = modeling.explain_errors_job(spark, sf0001, GRID).collect()
+    assert len(rows) == wrong > 0
+    for row in rows:
+        place = {term: buckets(term) for term in test[row.review_id].filtered}
+        held = [place[term] for term in test[row.review_id].filtered]
+        push = {term: float(weights[b]) * (held.count(b) * float(idf[b])) * (1 if row.label == 0 else -1) for term, b in place.items()}
+        assert row.terms == sorted((t for t in push if push[t] > 0), key=lambda t: (-push[t], t))[:5]
+        assert (row.margin > 0) == (row.label == 0)

@@ -61,6 +61,8 @@ CASES = {
     "write_metrics_csv": (jobs.write_metrics_csv, jobs.SCORING_METRICS_SQL),
     "business_sentiment_trend": (reporting.business_sentiment_trend, reporting.BUSINESS_SENTIMENT_TREND_SQL),
     "category_complaint_terms": (reporting.category_complaint_terms, reporting.CATEGORY_COMPLAINT_TERMS_SQL),
+    "business_quotes_job": (reporting.business_quotes_job, reporting.BUSINESS_QUOTES_SQL),
+    "aspect_sentiment_job": (reporting.aspect_sentiment_job, reporting.ASPECT_SENTIMENT_SQL),
     "ingest_reviews_job": (ingestion.ingest_reviews_job, ingestion.ACCEPTED_REVIEWS_SQL),
     "majority_baseline_f1": (modeling.majority_baseline_f1, modeling.MAJORITY_BASELINE_F1_SQL),
 }
@@ -73,7 +75,7 @@ def test_matches_reference_sql(spark, sf0001, name):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["score_reviews", "state_sentiment_pivot", "top_positive_businesses", "undersample_exact", "validate_reviews", "lemmatize_tokens", "business_sentiment_summary", "business_sentiment_trend", "category_complaint_terms", "ingest_reviews_job"])
+@pytest.mark.parametrize("name", ["score_reviews", "state_sentiment_pivot", "top_positive_businesses", "undersample_exact", "validate_reviews", "lemmatize_tokens", "business_sentiment_summary", "business_sentiment_trend", "category_complaint_terms", "ingest_reviews_job", "business_quotes_job", "aspect_sentiment_job"])
 def test_matches_reference_sql_on_messy_tables(spark, test_data_dir, name):
     """The same check on a copy of the tables with extra NULLs, repeated rows and repeated keys."""
     odd = os.path.join(test_data_dir, "odd")

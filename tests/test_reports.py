@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators import cleaning, reports
+from reviewlens.operators import cleaning, ratings, reports
 from reviewlens.sources.schemas import BUSINESS_SCHEMA, REVIEW_SCHEMA
 
 
@@ -141,3 +142,24 @@ def test_reports_aggregate_reviews_before_the_business_join(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         join_at = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin")) if i >= 0)
         assert "partial_count" in plan[join_at:]
+
+
+def test_adjusted_ratings_solve_the_least_squares_problem(spark):
+    random = np.random.default_rng(3)
+    rows = [(f"b{b}", f"u{u}", float(s)) for b, u, s in zip(random.integers(0, 12, 300) ** 2 % 13, random.integers(0, 20, 300), random.choice([1, 2.5, 4, 5], 300), strict=True)]
+    noise = [("b0", "u1", 2.2), ("b0", "u1", None), ("unknown", "u1", 5.0), (None, "u1", 5.0)]
+    reviews = spark.createDataFrame(rows + noise, "business_id string, user_id string, stars double")
+    ids, users = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    biz = _businesses(spark, [(i, i.upper(), "PA", None) for i in [*ids, ids[0], "b99"]])
+    # One equation per rating and one per damped offset, solved at once.
+    mean = np.mean([r[2] for r in rows])
+    seen = np.zeros((len(rows), len(ids) + len(users)))
+    for k, (b, u, _) in enumerate(rows):
+        seen[k, ids.index(b)] = seen[k, len(ids) + users.index(u)] = 1
+    wanted = np.linalg.solve(seen.T @ seen + 2.0 * np.eye(seen.shape[1]), seen.T @ np.array([r[2] - mean for r in rows]))
+    got = {r.business_id: r for r in ratings.adjusted_business_ratings(reviews, biz, 2.0).collect()}
+    assert {b: r.adjusted_stars for b, r in got.items()} == pytest.approx({b: mean + wanted[k] for k, b in enumerate(ids)}, abs=1e-9)
+    assert all(r.name == b.upper() and r.ratings == sum(x[0] == b for x in rows) for b, r in got.items())
+    equal = ratings.adjusted_business_ratings(reviews.where("stars = 2.5"), biz)
+    assert {(r.mean_stars, r.adjusted_stars) for r in equal.collect()} == {(2.5, 2.5)}
+    assert ratings.adjusted_business_ratings(reviews.limit(0), biz).isEmpty()
