@@ -20,7 +20,9 @@ def business_quotes(scored: DataFrame, reviews: DataFrame, businesses: DataFrame
     spark = scored.sparkSession
     names = businesses.select("business_id", "name").dropDuplicates(["business_id"])
     worth = F.struct(F.col("useful").isNull(), -F.col("useful"), F.col("date").isNull(), -F.unix_micros("date"), F.col("review_id").alias("review_id"))
-    chosen = scored.where(F.col("sentiment").isin("positive", "negative")).groupBy("business_id", "sentiment").agg(F.min(worth)["review_id"].alias("review_id"))
+    # Conditional aggregates, as a filter on the sentiment would be pushed into the scan and score every text twice.
+    best = scored.groupBy("business_id").agg(*[F.min(F.when(F.col("sentiment") == s, worth))["review_id"].alias(s) for s in ("positive", "negative")])
+    chosen = best.unpivot("business_id", ["positive", "negative"], "sentiment", "review_id").where(F.col("review_id").isNotNull())
     folder = new_output_dir(spark, "quotes")
     chosen.join(names, "business_id").write.parquet(folder)
     chosen = spark.read.parquet(folder)
