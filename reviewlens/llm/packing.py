@@ -177,13 +177,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, block_pieces: int = BLO
     )
 
 
-def pack_documents(df: DataFrame, tokenizer_path: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(df: DataFrame, tokenizer_path: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Tokenise, cut and pack whole documents into sequences of at most ``capacity`` ids.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset``.  Rows with a NULL or repeated id are packed as
-    documents of their own; an empty table gives an empty result.
+    sequence_id, offset`` and, if asked, ``ids`` as in :func:`token_pieces`.  A
+    sequence is the ids of its pieces in order of ``offset``.  Rows with a NULL or
+    repeated id are packed as documents of their own; an empty table gives an
+    empty result.
     """
     folder = new_output_dir(df.sparkSession, "token-pieces")
-    token_pieces(df, tokenizer_path, capacity, id_col=id_col, text_col=text_col).write.parquet(folder)
-    return pack_pieces(df.sparkSession.read.parquet(folder), capacity)
+    pieces = token_pieces(df, tokenizer_path, capacity, id_col=id_col, text_col=text_col, with_ids=with_ids)
+    if not with_ids:
+        pieces.write.parquet(folder)
+        return pack_pieces(df.sparkSession.read.parquet(folder), capacity)
+    # Ids stay out of the packing; each piece gets them back by its number.
+    pieces.withColumn("number", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    written = df.sparkSession.read.parquet(folder)
+    return pack_pieces(written.drop("ids"), capacity).join(written.select("number", "ids"), "number").drop("number")
