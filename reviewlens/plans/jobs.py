@@ -7,6 +7,8 @@ folder of tables and writes under a fresh folder in the shared root.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -262,10 +264,14 @@ def train_from_file(
     """
     _claim(spark, out_path)
     rows = training.training_rows(tables.spread(read_reviews(spark, reviews_path)))
-    metrics = []
-    for kind in SVM_METRICS:
+
+    def measured(kind: str) -> list[tuple[str, float]]:
         tuned = tuned_on_file(spark, reviews_path, kind, vocabulary_size if kind == "count" else DEFAULT_VOCABULARY_SIZE, grid=grid)
-        metrics += _svm_metrics(tuned, training.predict(tuned.model, rows.where(F.col("split") == "test")), kind)
+        return _svm_metrics(tuned, training.predict(tuned.model, rows.where(F.col("split") == "test")), kind)
+
+    # The two searches are independent and consist of many short jobs, so they run side by side.
+    with ThreadPoolExecutor(len(SVM_METRICS)) as pool:
+        metrics = [metric for found in pool.map(measured, SVM_METRICS) for metric in found]
     write_single_csv(_metrics(spark, metrics), out_path)
     return read_metrics_csv(spark, out_path)
 

@@ -1,5 +1,7 @@
 """The classifier views and jobs, with a small grid so that each search takes seconds."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +102,18 @@ def test_one_run_reports_both_models_from_either_file_format(spark, sf0001, tmp_
         jobs.train_from_file(spark, path, out, 50, GRID)
 
 
+def test_both_searches_of_one_run_go_on_side_by_side(spark, sf0001, tmp_path, monkeypatch):
+    both_begun, search = threading.Barrier(2, timeout=60), jobs.tuned_on_file
+
+    def waiting_search(*args, **options):
+        both_begun.wait()
+        return search(*args, **options)
+
+    monkeypatch.setattr(jobs, "tuned_on_file", waiting_search)
+    metrics = jobs.train_from_file(spark, tables.table_path(sf0001, "reviews"), str(tmp_path / "out"), 5, ([1], [0.1]))
+    assert metrics.count() == 6
+
+
 def test_only_the_classifier_depends_on_the_encoder(spark, sf0001):
     def lengths():
         """An encoder that knows nothing but how long a text is."""
