@@ -2,9 +2,10 @@
 
 A Bradley-Terry model gives every document a strength; the chance that one is
 preferred to another is the logistic function of the difference.  Strengths are
-linear in features of the whole text, fitted by logistic loss on the feature
-differences of preference pairs.  The decision threshold is a quantile of the
-strengths.
+linear in features of the whole text, fitted by logistic loss on all pairs of a
+good and a bad document.  How often a document loses depends on its strength
+alone, so tasks sum up documents of like strength, and the pairs are counted
+between these sums.  The decision threshold is a quantile of the strengths.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from pyspark.sql import types as T
 
 from reviewlens.llm.text_arrays import split_words, text_slices, word_hashes, word_positions
 
-#: Labelled documents that a model is fitted on at most, chosen by a hash of their id.
-MAX_LABELLED = 20_000
-PAIRS = 200_000
+#: Documents whose strengths lie within one such width are compared with others as a group.
+GROUP_WIDTH, GROUPS = 0.25, 128
 
 #: Byte classes whose shares of a text are features; all bytes from 0x80 on are parts of non-ASCII characters.
 BYTE_CLASSES = {
@@ -97,58 +97,102 @@ class PairwiseRanker:
         return 1 / (1 + np.exp(-np.clip(strength - self.threshold, -30, 30)) * (1 - self.cut) / self.cut)
 
 
-def fit_ranker(features: np.ndarray, good: np.ndarray, cut: float = 0.3, pairs: int = PAIRS, penalty: float = 1e-3) -> PairwiseRanker:
-    """Fit a Bradley-Terry model on random pairs of one good and one bad document.
+def newton_step(good: list[np.ndarray], bad: list[np.ndarray], weights: np.ndarray, penalty: float) -> np.ndarray:
+    """One step on the penalised logistic loss over all pairs of a good and a bad document.
 
+    Each side is given as groups of like strength: their numbers of documents,
+    sums of features and sums of products of features.
+    """
+    def centred(side: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        strengths = side[1] @ weights / side[0]
+        return strengths, side[2] @ weights - side[1] * strengths[:, None]
+
+    (n_good, sum_good, square_good), (n_bad, sum_bad, square_bad) = good, bad
+    (strong, spread_good), (weak, spread_bad) = centred(good), centred(bad)
+    wrong = 1 / (1 + np.exp(np.clip(strong[:, None] - weak, -30, 30)))
+    slope = wrong * (1 - wrong)
+    slope_good, slope_bad = slope @ n_bad, n_good @ slope
+    pairs = n_good.sum() * n_bad.sum()
+    # Within a group, the chance to lose changes with the strength by its slope.
+    gradient = (wrong @ n_bad) @ sum_good - (n_good @ wrong) @ sum_bad - slope_good @ spread_good - slope_bad @ spread_bad
+    crossed = sum_good.T @ slope @ sum_bad
+    curvature = np.tensordot(slope_good, square_good, 1) + np.tensordot(slope_bad, square_bad, 1) - crossed - crossed.T
+    return np.linalg.solve(curvature / pairs + penalty * np.eye(len(weights)), gradient / pairs - penalty * weights)
+
+
+def _group_sums(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Good and bad documents summed up by strength, as :func:`newton_step` takes them."""
+    width = len(mean)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2 * GROUPS, 1 + width + width * width))
+        for batch in batches:
+            x = (batch.column("features").flatten().to_numpy().reshape(-1, width) - mean) / scale
+            group = np.clip(np.floor(x @ weights / GROUP_WIDTH) + GROUPS // 2, 0, GROUPS - 1).astype(int)
+            group += GROUPS * batch.column("good").to_numpy(zero_copy_only=False)
+            for g in np.unique(group):
+                of_group = x[group == g]
+                sums[g] += np.r_[len(of_group), of_group.sum(0), (of_group.T @ of_group).ravel()]
+        found = np.flatnonzero(sums[:, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(list(sums[found]), pa.list_(pa.float64()))], names=["group", "sums"])
+
+    # Each task gives one row for each group at most.
+    parts = rows.mapInArrow(add_up, "group int, sums array<double>").toArrow().sort_by("group")
+    groups, starts = np.unique(parts["group"].to_numpy(), return_index=True)
+    added = np.array(parts["sums"].to_pylist(), float)
+    sums = np.add.reduceat(added[np.lexsort((*added.T[:2], parts["group"].to_numpy()))], starts)
+    good, bad = ([side[:, 0], side[:, 1:width + 1], side[:, width + 1:].reshape(-1, width, width)] for side in (sums[groups >= GROUPS], sums[groups < GROUPS]))
+    return good, bad
+
+
+def fit_ranker(rows: DataFrame, cut: float = 0.3, penalty: float = 1e-3) -> PairwiseRanker:
+    """Fit a Bradley-Terry model on all pairs of one good and one bad document.
+
+    ``rows`` holds ``good`` and ``features`` and is read once for every step.
     The threshold is the strength quantile at the share of bad documents.  With
     only one class, or no rows, there is no preference to learn: every document
     then scores 0.5, or 0 where all labelled documents are bad.
     """
-    n_features = features.shape[1] if features.ndim == 2 else len(FEATURES)
-    winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(winners) or not len(losers):
-        offset = 30.0 if len(losers) else np.log(cut / (1 - cut))
+    n_features = len(FEATURES)
+    columns = [F.col("features")[i] for i in range(n_features)]
+    totals = rows.agg(F.count_if("good"), F.count_if(~F.col("good")), *map(F.avg, columns), *map(F.stddev_pop, columns)).first()
+    n_good, n_bad = totals[:2]
+    if not n_good or not n_bad:
+        offset = 30.0 if n_bad else np.log(cut / (1 - cut))
         return PairwiseRanker(np.zeros(n_features), np.ones(n_features), np.zeros(n_features), offset, cut)
-    mean, scale = features.mean(0), features.std(0) + 1e-6
-    x = (features - mean) / scale
-    random = np.random.default_rng(7)
-    difference = x[random.choice(winners, pairs)] - x[random.choice(losers, pairs)]
+    mean, scale = np.array(totals[2:2 + n_features]), np.array(totals[2 + n_features:]) + 1e-6
     weights = np.zeros(n_features)
-    for _ in range(25):  # Newton steps on the penalised logistic loss
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ wrong / pairs - penalty * weights
-        curvature = (difference * (wrong * (1 - wrong))[:, None]).T @ difference / pairs + penalty * np.eye(n_features)
-        step = np.linalg.solve(curvature, gradient)
+    for _ in range(25):
+        step = newton_step(*_group_sums(rows, mean, scale, weights), weights, penalty)
         weights += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
-    return PairwiseRanker(mean, scale, weights, float(np.quantile(x @ weights, (~good).mean())), cut)
+    strength = sum((column - float(m)) * float(w) for column, m, w in zip(columns, mean, weights / scale, strict=True))
+    threshold = rows.agg(F.percentile_approx(strength, n_bad / (n_good + n_bad), 1_000_000)).first()[0]
+    return PairwiseRanker(mean, scale, weights, threshold, cut)
 
 
 def _with_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         matrix = text_features(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(list(matrix))], names=["good", "features"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(list(matrix), pa.list_(pa.float64()))], names=["doc_id", "features"])
 
 
-def learn_ranker(df: DataFrame, labels: DataFrame, cut: float = 0.3, max_labelled: int = MAX_LABELLED,
-                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> PairwiseRanker:
-    """Fit a ranker on documents labelled 1 (good) or 0 (bad).
+def learn_ranker(df: DataFrame, labels: DataFrame, cut: float = 0.3, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> PairwiseRanker:
+    """Fit a ranker on all documents labelled 1 (good) or 0 (bad).
 
-    At most ``max_labelled`` labels are used, the ones with the smallest hashed
-    ids, so only a bounded sample's features reach the driver.  NULL labels and
-    ids are left out.
+    Labels meet the features of the documents, so no text is shuffled.  NULL
+    labels and ids are left out.
     """
-    chosen = (
-        labels.select(F.col(id_col).alias("doc_id"), (F.col(label_col) == 1).alias("good")).dropna()
-        .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    )
-    texts = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("good", "text").mapInArrow(_with_features, "good boolean, features array<double>").toArrow()
-    good = rows["good"].to_numpy().astype(bool)
-    features = np.array(rows["features"].to_pylist(), float).reshape(len(good), len(FEATURES))
-    order = np.lexsort((*features.T, good))  # the fit must not depend on the order in which tasks end
-    return fit_ranker(features[order], good[order], cut)
+    known = labels.select(F.col(id_col).alias("doc_id"), (F.col(label_col) == 1).alias("good")).dropna().dropDuplicates(["doc_id"])
+    texts = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("doc_id").isNotNull())
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = texts.mapInArrow(_with_features, f"doc_id {kind}, features array<double>").join(known, "doc_id").select("good", "features").persist()
+    try:
+        rows.count()
+        return fit_ranker(rows.coalesce(df.sparkSession.sparkContext.defaultParallelism), cut)
+    finally:
+        rows.unpersist()
 
 
 def score_documents(df: DataFrame, ranker: PairwiseRanker, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
