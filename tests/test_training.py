@@ -60,6 +60,13 @@ def test_svm_beats_majority_and_survives_reload(spark, reviews, tmp_path):
     assert "rawPrediction" not in scored.columns
 
 
+def test_rows_spread_wider_stay_in_their_new_places(spark):
+    sized, persisted = training.sized_for_fitting(spark.range(0, 40, 1, 2), rows_per_partition=10)
+    assert sized.rdd.getNumPartitions() == 4
+    assert sized.storageLevel.useMemory
+    persisted.unpersist()
+
+
 def test_tuning_picks_best_with_earliest_tie(spark, reviews):
     rows = training.training_rows(reviews)
     train = rows.where("split = 'train'")
