@@ -168,8 +168,11 @@ def fit_ranker(rows: DataFrame, cut: float = 0.3, penalty: float = 1e-3) -> Pair
         if np.abs(step).max() < 1e-4:
             break
     strength = sum((column - float(m)) * float(w) for column, m, w in zip(columns, mean, weights / scale, strict=True))
-    threshold = rows.agg(F.percentile_approx(strength, n_bad / (n_good + n_bad), 1_000_000)).first()[0]
-    return PairwiseRanker(mean, scale, weights, threshold, cut)
+    # Strengths may leave a gap between bad and good documents, so the quantile lies between the two nearest ranks.
+    n = n_good + n_bad
+    rank, part = divmod((n - 1) * n_bad / n, 1)
+    below, above = rows.agg(F.percentile_approx(strength, [(rank + 0.5) / n, (rank + 1.5) / n], 1_000_000)).first()[0]
+    return PairwiseRanker(mean, scale, weights, below + part * (above - below), cut)
 
 
 def _with_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
