@@ -3,10 +3,10 @@
 A wrapper is a regular expression over blocks without alternatives.  It
 starts as the first page of a host and is aligned with one page after the
 other: elements that only one side has become optional, runs of like siblings
-become repeated groups, and differing texts become slots.  Texts that stand in
-the same element on most pages that have it, while others change, belong to
-the host's template.  Each page is then matched with the wrapper of its host,
-element by element, and gives the texts that are not template.  Where pages
+become repeated groups.  Each page is then matched with the wrapper of its
+host, element by element.  Texts that stand in the same element on most pages
+that have it, counted over all pages of the host, belong to its template; the
+others are the page's own and make up its text.  Where pages
 mark their articles, only these take part, and template texts are left out only
 below elements whose names hint at a notice, advert or the like: recipes of one
 host all have "Ingredients", and these belong to the article.
@@ -18,14 +18,14 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.text_arrays import text_slices
@@ -49,8 +49,6 @@ NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
 
 #: Different pages, and share of those with the same element, that a text must stand on to count as template.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.5
-#: Different pages, chosen by their digests, whose texts an element remembers.
-REMEMBERED_PAGES = 32
 
 
 #: Open elements up to which a page's nesting is kept; what lies deeper stands side by side there.
@@ -140,31 +138,31 @@ def block_tree(element: list, opened: set[int] = frozenset(), in_article: bool =
     return [f"{element[0]}.{re.sub(r'[0-9]+', '9', element[1])}", parts, doubtful]
 
 
-def texts_of(block: list, template: dict[int, dict] | None = None) -> Iterator[str]:
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash."""
+    return int.from_bytes(xxhash.xxh3_64_digest(text), signed=True)
+
+
+def texts_of(block: list, template: dict[int, set[int]] | None = None) -> Iterator[str]:
     """Texts of a block and those within it, in order; ``template`` holds hashes of texts to leave out of doubtful blocks, by the block's ``id``."""
     fixed = template.get(id(block)) if template and block[2] else None
     for part in block[1]:
         if not isinstance(part, str):
             yield from texts_of(part, template)
-        elif not fixed or xxhash.xxh3_64_hexdigest(part) not in fixed:
+        elif not fixed or text_hash(part) not in fixed:
             yield part
 
 
-def to_wrapper(block: list, page: str | None = None) -> dict[str, Any]:
-    """The wrapper that matches exactly this block.
-
-    With ``page``, a digest of the page, it remembers hashes of the texts on it; without, the blocks that each element stands for.
-    """
+def to_wrapper(block: list, with_blocks: bool = True) -> dict[str, Any]:
+    """The wrapper that matches exactly this block, with the blocks that each element stands for if asked."""
     wrapper: dict[str, Any] = {"is": block[0], "optional": False, "repeated": False, "kids": []}
-    if page is None:
+    if with_blocks:
         wrapper["blocks"] = [block]
-    else:
-        wrapper["pages"] = {page: {xxhash.xxh3_64_hexdigest(part): 1 for part in block[1] if isinstance(part, str)}}
     kids = wrapper["kids"]
     for part in block[1]:
         if isinstance(part, str):
             continue
-        kid = to_wrapper(part, page)
+        kid = to_wrapper(part, with_blocks)
         # A child joins the group it repeats: the last child, or the last two or three.
         period = next((n for n in (1, 2, 3) if len(kids) >= n and kids[-n]["is"] == kid["is"]), 0)
         if period:
@@ -218,12 +216,6 @@ def align(a: dict, b: dict) -> dict:
     a["repeated"] |= b["repeated"]
     if "blocks" in a:
         a["blocks"] += b["blocks"]
-    else:
-        pages = a["pages"]
-        for page, texts in b["pages"].items():
-            pages.setdefault(page, {}).update(texts)
-        while len(pages) > REMEMBERED_PAGES:
-            del pages[max(pages)]
     kids = []
     for left, right in pair_up(a["kids"], b["kids"]):
         if left and right:
@@ -235,26 +227,22 @@ def align(a: dict, b: dict) -> dict:
     return a
 
 
-def settle(wrapper: dict) -> dict:
-    """Tell template from slots: ``template`` holds the hashes of an element's template texts, ``slot`` says whether it has others."""
-    pages = wrapper.pop("pages")
-    counts = Counter(text for texts in pages.values() for text in texts)
-    least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(pages))
-    template = {text: 1 for text, n in sorted(counts.items()) if n >= least}
-    return wrapper | {"template": template, "slot": len(template) < len(counts), "kids": [settle(kid) for kid in wrapper["kids"]]}
-
+def number(wrapper: dict, first: int = 0) -> int:
+    """Number an element and those within it from ``first``, in order; return the next free number."""
+    wrapper["element"] = first
+    first += 1
+    for kid in wrapper["kids"]:
+        first = number(kid, first)
+    return first
 
-def has_template(wrapper: dict) -> bool:
-    return bool(wrapper["template"]) or any(map(has_template, wrapper["kids"]))
 
-
-def match(wrapper: dict, page: dict) -> dict[int, dict]:
-    """Template texts of each block of a page, by the block's ``id``."""
-    found = {id(block): wrapper["template"] for block in page["blocks"]} if wrapper["template"] else {}
+def match(wrapper: dict, page: dict) -> Iterator[tuple[int, list]]:
+    """Each block of a page that the wrapper of its host matches, with the number of its element."""
+    for block in page["blocks"]:
+        yield wrapper["element"], block
     for of_host, of_page in pair_up(wrapper["kids"], page["kids"]):
         if of_host and of_page:
-            found |= match(of_host, of_page)
-    return found
+            yield from match(of_host, of_page)
 
 
 def find_articles(element: list, opened: set[int]) -> list[list]:
@@ -302,24 +290,34 @@ def content(page: str) -> list:
     return [".", [block_tree(article, opened, True, False) for article in articles], False] if articles else block_tree(root)
 
 
-def main_text(page: str, wrapper: dict | None = None) -> str:
-    """Text blocks of the page's content that are not template of its host."""
+def main_text(page: str, wrapper: dict | None = None, template: dict[int, set[int]] | None = None) -> str:
+    """Text blocks of the page's content that are not template of its host; ``template`` holds hashes of texts by element."""
     blocks = content(page)
-    return "\n".join(texts_of(blocks, match(wrapper, to_wrapper(blocks)) if wrapper else None))
+    if not wrapper or not template:
+        return "\n".join(texts_of(blocks))
+    fixed = {id(block): template[element] for element, block in match(wrapper, to_wrapper(blocks)) if element in template}
+    return "\n".join(texts_of(blocks, fixed))
 
 
-def page_wrapper(page: str) -> dict[str, Any]:
-    """The wrapper of a single page's content; pages with the same texts count as one."""
+def doubtful_texts(page: str, wrapper: dict) -> tuple[int, set[tuple[int, int | None]]]:
+    """A hash of the page's texts, and each element that may hold template texts with the hash of each text in it, and with None."""
     blocks = content(page)
-    return to_wrapper(blocks, xxhash.xxh3_64_hexdigest("\n".join(texts_of(blocks))))
+    found: set[tuple[int, int | None]] = set()
+    for element, block in match(wrapper, to_wrapper(blocks)):
+        if block[2]:
+            found.add((element, None))
+            found.update((element, text_hash(part)) for part in block[1] if isinstance(part, str))
+    return text_hash("\n".join(texts_of(blocks))), found
 
 
-def _host(url: str | None) -> str:
-    return re.sub(r"^[a-z]+://", "", (url or "").lower()).partition("/")[0].rpartition("@")[2]
+def host_of(url_col: str) -> Column:
+    """The host of a URL in lower case; empty for NULL."""
+    rest = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(url_col, F.lit(""))), "^[a-z]+://", ""), "/.*$", "")
+    return F.regexp_replace(rest, "^.*@", "")
 
 
-def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html", groups: int = 64) -> DataFrame:
-    """Return ``host, wrapper`` (JSON) for every host, aligned over all of its pages."""
+def infer_wrappers(pages: DataFrame, groups: int = 64) -> DataFrame:
+    """Return ``host, wrapper`` (JSON) for every host of ``host, html`` rows, aligned over all of its pages."""
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict] = {}
@@ -330,29 +328,65 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
             return rows
 
         for batch in text_slices(batches, "html"):
-            for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                host, wrapper = _host(url), page_wrapper(page or "")
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                wrapper = to_wrapper(content(page or ""), with_blocks=False)
                 known[host] = align(known[host], wrapper) if host in known else wrapper
             if len(known) > 5_000:
                 yield drain()
         yield drain()
 
-    def one_row(rows: pa.Table, finish: Callable[[dict], dict]) -> pa.Table:
+    def one_row(rows: pa.Table, finish: Callable[[dict], Any]) -> pa.Table:
         merged = reduce(align, map(json.loads, sorted(rows["wrapper"].to_pylist())))
-        return pa.table({"host": rows["host"].slice(0, 1), "wrapper": [json.dumps(finish(merged))]})
+        finish(merged)
+        return pa.table({"host": rows["host"].slice(0, 1), "wrapper": [json.dumps(merged)]})
 
     def join(rows: pa.Table) -> pa.Table:
-        return one_row(rows, lambda merged: merged)
+        return one_row(rows, lambda merged: None)
 
     def join_all(rows: pa.Table) -> pa.Table:
-        return one_row(rows, settle)
+        return one_row(rows, number)
 
     schema = "host string, wrapper string"
-    folded = pages.select(F.col(url_col).alias("url"), F.col(html_col).alias("html")).mapInArrow(fold, schema)
+    folded = pages.select("host", "html").mapInArrow(fold, schema)
     halfway = folded.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(groups))).groupBy("host", "part").applyInArrow(join, schema)
     return halfway.groupBy("host").applyInArrow(join_all, schema)
 
 
+def template_texts(matched: DataFrame) -> DataFrame:
+    """Return ``host, template`` for every host with template texts: pairs of an element's number and a text's hash.
+
+    ``matched`` holds ``host, html, wrapper``.  Every page counts; those with the same texts count as one.
+    """
+
+    def observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wrappers = KnownWrappers()
+        for batch in text_slices(batches, "html"):
+            rows: list[tuple] = []
+            for host, page, wrapper in zip(*(batch.column(name).to_pylist() for name in ("host", "html", "wrapper")), strict=True):
+                digest, found = doubtful_texts(page or "", wrappers[wrapper])
+                rows += ((host, element, text, digest) for element, text in found)
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64(), pa.int64()), strict=True)], names=["host", "element", "text", "page"])
+
+    seen = matched.mapInArrow(observe, "host string, element int, text long, page long")
+    counts = seen.distinct().groupBy("host", "element", "text").agg(F.count("*").alias("pages"))
+    # The row without a text counts the pages that have the element.
+    having = F.max(F.when(F.col("text").isNull(), F.col("pages"))).over(Window.partitionBy("host", "element"))
+    frequent = counts.where(F.col("text").isNull() | (F.col("pages") >= TEMPLATE_PAGES)).withColumn("having", having)
+    template = frequent.where(F.col("text").isNotNull() & (F.col("pages") >= TEMPLATE_SHARE * F.col("having")))
+    return template.groupBy("host").agg(F.collect_list(F.struct("element", "text")).alias("template"))
+
+
+class KnownWrappers(dict):
+    """Wrappers by their JSON, each read once while there are few."""
+
+    def __missing__(self, wrapper: str) -> dict:
+        if len(self) > 1_000:
+            self.clear()
+        self[wrapper] = json.loads(wrapper)
+        return self[wrapper]
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Return ``page_id, url, text, n_chars`` for every page.
 
@@ -360,20 +394,26 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host.  Repeated rows are extracted each for itself.
     """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str | None, dict | None] = {None: None}
+        wrappers, templates = KnownWrappers(), {}
         for batch in text_slices(batches, "html"):
             texts = []
-            for page, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
-                if wrapper not in wrappers:
-                    wrappers = {None: None} if len(wrappers) > 1_000 else wrappers
-                    known = json.loads(wrapper)
-                    wrappers[wrapper] = known if has_template(known) else None
-                texts.append(main_text(page or "", wrappers[wrapper]))
+            for host, page, wrapper, row in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), batch.column("template"), strict=True):
+                if wrapper is None:
+                    texts.append(main_text(page or ""))
+                    continue
+                if host not in templates:
+                    templates = {} if len(templates) > 1_000 else templates
+                    templates[host] = defaultdict(set)
+                    for pair in row.as_py():
+                        templates[host][pair["element"]].add(pair["text"])
+                texts.append(main_text(page or "", wrappers[wrapper], templates[host]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
-    host = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), "^[a-z]+://", ""), "/.*$", "")
-    host = F.regexp_replace(host, "^.*@", "")
-    matched = rows.withColumn("host", host).join(infer_wrappers(rows), "host", "left")
-    return matched.select("page_id", "url", "html", "wrapper").mapInArrow(read, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
+    rows = rows.withColumn("host", host_of("url"))
+    wrappers = infer_wrappers(rows)
+    # Both joins deal the pages by host in the same way, so they are shuffled once.
+    templates = template_texts(rows.join(wrappers, "host", "left"))
+    matched = rows.join(wrappers.join(templates, "host"), "host", "left")
+    return matched.mapInArrow(read, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))

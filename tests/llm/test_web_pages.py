@@ -78,6 +78,18 @@ def test_copies_of_a_page_make_no_template(spark):
     assert texts(spark, pages) == [f"The {name}\nStory of {name}" for name in names]
 
 
+def test_every_page_of_a_host_counts_for_its_template(spark):
+    # Made-up pages: each slot repeats its line on 66 or on 54 of 120 pages, and has a text of its own on the others.
+    slots = ["ant", "bee", "cat", "dog", "eel", "fox", "gnu", "hen", "ibis", "jay"]
+
+    def line(i, k):
+        return f"Line {slots[k]}" if (i * 7 + k * 31) % 120 < (66, 54)[k % 2] else f"Own {slots[k]} {i}"
+
+    pages = ["".join(f"<div class={name}>{line(i, k)}</div>" for k, name in enumerate(slots)) + f"<h1>Head {i}</h1>" for i in range(120)]
+    expected = ["\n".join([*(line(i, k) for k in range(10) if k % 2 or line(i, k).startswith("Own")), f"Head {i}"]) for i in range(120)]
+    assert texts(spark, pages) == expected
+
+
 NAMED = ("ant", "bee", "cat", "dog", "eel")
 
 
