@@ -175,10 +175,15 @@ def business_sentiment_summary(scored: DataFrame, businesses: DataFrame) -> Data
     )
 
 
+def listed_categories(businesses: DataFrame) -> DataFrame:
+    """``business_id, listed``: the different categories of each business that has any."""
+    known = businesses.where(F.col("categories").isNotNull()).dropDuplicates(["business_id"])
+    return known.select("business_id", F.array_distinct(F.split(F.col("categories"), ", ", -1)).alias("listed"))
+
+
 def distinct_categories(businesses: DataFrame) -> DataFrame:
     """``business_id, category``: every category of each business once."""
-    listed = businesses.where(F.col("categories").isNotNull()).dropDuplicates(["business_id"])
-    return explode_array(listed, F.array_distinct(F.split(F.col("categories"), ", ", -1)), "category", ["business_id"])
+    return explode_array(listed_categories(businesses), "listed", "category", ["business_id"])
 
 
 def category_sentiment_counts(scored: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -208,18 +213,16 @@ def category_complaint_terms(reviews: DataFrame, businesses: DataFrame, k: int =
     differences have the same denominator, so their numerators, which are whole
     numbers, rank them exactly.
 
-    Reviews are counted per business and term first, so that a business with
-    many reviews reaches the join with its categories as one row per term.
+    Each review meets the categories of its business as one row, and its terms
+    are counted per category at once: tasks hold counts for the terms of each
+    category, which recur, and not for those of each business, which rarely do.
     """
     sums = [F.count_if(F.col("label") == 0).alias("negative"), F.count_if(F.col("label") == 1).alias("positive")]
-    held = explode_array(reviews, F.array_distinct(tokens_col), "term", ["business_id", "label"])
-    categories = distinct_categories(businesses)
-
-    def per_category(counted: DataFrame, *keys: str) -> DataFrame:
-        return counted.join(categories, "business_id").groupBy("category", *keys).agg(F.sum("negative").alias("negative"), F.sum("positive").alias("positive"))
-
-    terms = per_category(held.groupBy("business_id", "term").agg(*sums), "term").where("negative > 0")
-    totals = per_category(reviews.groupBy("business_id").agg(*sums)).where("negative > 0 AND positive > 0")
+    listed = reviews.select("business_id", "label", F.array_distinct(tokens_col).alias("terms")).join(listed_categories(businesses), "business_id")
+    held = explode_array(explode_array(listed, "listed", "category", ["label", "terms"]), "terms", "term", ["category", "label"])
+    terms = held.groupBy("category", "term").agg(*sums).where("negative > 0")
+    per_business = reviews.groupBy("business_id").agg(*sums).join(distinct_categories(businesses), "business_id")
+    totals = per_business.groupBy("category").agg(F.sum("negative").alias("negative"), F.sum("positive").alias("positive")).where("negative > 0 AND positive > 0")
     totals = totals.select("category", F.col("negative").alias("negatives"), F.col("positive").alias("positives"))
     wide = {c: F.col(c).cast("decimal(19,0)") for c in ("negative", "positive", "negatives", "positives")}
     lead = wide["negative"] * wide["positives"] - wide["positive"] * wide["negatives"]

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +165,15 @@ def test_adjusted_ratings_solve_the_least_squares_problem(spark):
     equal = ratings.adjusted_business_ratings(reviews.where("stars = 2.5"), biz)
     assert {(r.mean_stars, r.adjusted_stars) for r in equal.collect()} == {(2.5, 2.5)}
     assert ratings.adjusted_business_ratings(reviews.limit(0), biz).isEmpty()
+
+
+def test_complaint_terms_are_counted_per_category_at_once(spark, capsys):
+    rows = [("b1", 0, ["cold", "food", "cold"]), ("b1", 1, ["food"]), ("b2", 0, ["cold", "rude"]), ("b2", 1, ["nice"]), ("b3", 0, ["lost"])]
+    reviews = spark.createDataFrame(rows, "business_id string, label int, filtered array<string>")
+    businesses = spark.createDataFrame([("b1", "Food, Bars, Food"), ("b2", "Food"), ("b3", None)], "business_id string, categories string")
+    found = reports.category_complaint_terms(reviews, businesses)
+    assert sorted(map(tuple, found.collect())) == [("Bars", 1, "cold", 1.0, 0.0), ("Food", 1, "cold", 1.0, 0.0), ("Food", 2, "rude", 0.5, 0.0)]
+    capsys.readouterr()
+    found.explain()
+    # Counts per business and term would fill a task's memory as reviews grow.
+    assert not re.search(r"keys=\[business_id#\d+, term#\d+\]", capsys.readouterr().out)
