@@ -13,7 +13,9 @@ from reviewlens.sources.schemas import REVIEW_SCHEMA
 from reviewlens.sources.sinks import child_names, is_file, path_exists, remove_folder
 
 THRESHOLD = 0.7
-#: Parts in which the reviews of one business meet its record.
+#: Business records up to which each task holds all of them.
+HELD_BUSINESSES = 500_000
+#: Parts in which the reviews of one business meet its record where there are more.
 JOIN_PARTS = 16
 #: Micro-batches after which all running counts are written together.
 BATCHES_PER_SNAPSHOT = 20
@@ -67,6 +69,21 @@ def start_scoring(
     return _trigger(writer, available_now, processing_time).start(output_path)
 
 
+def with_states(scored: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Reviews of known businesses with their ``state``.
+
+    Up to :data:`HELD_BUSINESSES` records go to every task.  More are sorted and
+    merged with the reviews, in several parts, since one business may have a
+    large share of the reviews; these copies are never held in memory together.
+    """
+    records = businesses.select("business_id", "state")
+    if records.limit(HELD_BUSINESSES + 1).count() <= HELD_BUSINESSES:
+        return scored.join(F.broadcast(records), "business_id")
+    part = F.pmod(F.xxhash64("review_id"), F.lit(JOIN_PARTS)).cast("int")
+    copies = records.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    return scored.withColumn("part", part).join(copies.hint("merge"), ["business_id", "part"]).drop("part")
+
+
 def start_state_counts(
     stream: DataFrame,
     lexicon: DataFrame,
@@ -84,15 +101,10 @@ def start_state_counts(
     counts twice.  Every :data:`BATCHES_PER_SNAPSHOT` batches, all counts are
     written together, and earlier folders written by this run are removed once
     the next batch starts, when no restart can need them.
-
-    A business may have a large share of the arriving reviews, so they meet its
-    record in several parts.
     """
     spark = stream.sparkSession
     scored = scoring.score_reviews(stream, scoring.lexicon_scorer(lexicon), THRESHOLD)
-    part = F.pmod(F.xxhash64("review_id"), F.lit(JOIN_PARTS)).cast("int")
-    states = businesses.select("business_id", "state", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))).alias("part"))
-    counts = scored.withColumn("part", part).join(states, ["business_id", "part"]).groupBy("state", "sentiment").count()
+    counts = with_states(scored, businesses).groupBy("state", "sentiment").count()
     written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:

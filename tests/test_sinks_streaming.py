@@ -174,3 +174,19 @@ def test_batches_publish_only_what_they_change_and_old_folders_go(spark, tmp_pat
     assert run() == {"CA": 6, "NV": 2, None: 2}
     deliver(5, "b2")
     assert run() == {"CA": 6, "NV": 4, None: 2}
+
+
+def test_business_records_are_held_once_or_merged(spark, monkeypatch, capsys):
+    scored = spark.createDataFrame([(f"r{i}", f"b{i % 4}") for i in range(40)], "review_id string, business_id string")
+    businesses = spark.createDataFrame([("b0", "CA"), ("b1", "NV"), ("b2", None)], "business_id string, state string")
+
+    def joined():
+        rows = queries.with_states(scored, businesses)
+        rows.explain()
+        return sorted(map(str, rows.select("review_id", "state").collect())), capsys.readouterr().out
+
+    held, plan = joined()
+    assert len(held) == 30 and "BroadcastHashJoin" in plan and "Generate" not in plan
+    monkeypatch.setattr(queries, "HELD_BUSINESSES", 2)
+    merged, plan = joined()
+    assert merged == held and "SortMergeJoin" in plan
