@@ -1,8 +1,9 @@
+import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from reviewlens.operators import features, training
+from reviewlens.operators import features, hinge, training
 from reviewlens.operators.evaluation import weighted_f1
 
 
@@ -79,6 +80,55 @@ def test_tuning_picks_best_with_earliest_tie(spark, reviews):
     assert coefficients.count() == features.NUM_HASH_FEATURES + 1
 
 
+@pytest.mark.parametrize("kind", ["tfidf", "count"])
+def test_search_gives_the_models_of_single_fits(spark, reviews, kind):
+    stages = training.tfidf_features() if kind == "tfidf" else training.count_features(12)
+    train = training.assign_folds(training.training_rows(reviews).where("split = 'train'")).persist()
+    tuned = training.tune_svm(train.drop("fold"), stages, max_iter_grid=[2, 5], reg_param_grid=[0.01])
+
+    def single(rows, setting):
+        return Pipeline(stages=[*stages, training.svm(*setting)]).fit(rows)
+
+    for setting, mean_f1 in zip(tuned.settings, tuned.mean_f1, strict=True):
+        by_fold = []
+        for fold in range(3):
+            held_out = single(train.where(F.col("fold") != fold), setting).transform(train.where(F.col("fold") == fold))
+            by_fold.append(weighted_f1(held_out.select("label", F.col("prediction").cast("int")), [0, 1]).first().f1)
+        assert mean_f1 == pytest.approx(sum(by_fold) / 3)
+    expected, found = single(train, tuned.settings[tuned.best_index]).stages[-1], tuned.model.stages[-1]
+    assert np.allclose(found.coefficients.toArray(), expected.coefficients.toArray(), atol=1e-9)
+    assert found.intercept == pytest.approx(expected.intercept)
+    train.unpersist()
+
+
+def test_all_settings_and_folds_share_each_pass_over_the_rows(spark, reviews, monkeypatch):
+    passes, sums = [], hinge.hinge_sums
+
+    def counted(blocks, weights, *args):
+        passes.append(weights.shape[1])
+        return sums(blocks, weights, *args)
+
+    monkeypatch.setattr(hinge, "hinge_sums", counted)
+    train = training.training_rows(reviews).where("split = 'train'")
+    training.tune_svm(train, training.tfidf_features(), max_iter_grid=[6], reg_param_grid=[0.01, 0.1])
+    alone, passes[:] = list(passes), []
+    training.tune_svm(train, training.tfidf_features(), max_iter_grid=[2, 4, 6], reg_param_grid=[0.01, 0.1])
+    assert passes == alone
+    # Two strengths, each on all rows and without one of three folds.
+    assert passes[0] == 8
+
+
+def test_sums_of_several_tasks_are_those_of_one(spark):
+    rows = [(["a"] * (i % 5) + ["b", f"t{i % 400}"], i % 2, i % 3) for i in range(900)]
+    counted = features.hashing_tf("filtered", "tf").transform(spark.createDataFrame(rows, "filtered array<string>, label int, fold int"))
+    weights, offsets, left_out = np.random.default_rng(1).normal(size=(10_000, 2)), np.array([0.1, -0.1]), np.array([-1, 1])
+    ranks = np.arange(10_000)
+    one, several = (hinge.hinge_sums(hinge.count_blocks(counted.repartition(n), "tf", ranks), weights, offsets, left_out) for n in (1, 5))
+    for model in (0, 1):
+        assert one[model][0] == pytest.approx(several[model][0])
+        assert (one[model][1] == several[model][1]).all()
+
+
 def test_count_features_fit_per_fold(spark, reviews):
     rows = training.training_rows(reviews)
     tuned = training.tune_svm(
