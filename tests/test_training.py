@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -129,6 +131,25 @@ def test_sums_of_several_tasks_are_those_of_one(spark):
         assert (one[model][1] == several[model][1]).all()
 
 
+def test_passes_move_counts_without_zeros(spark):
+    rows = [([f"t{i % 300}", f"t{i % 7}", "b", "b"], i % 2, i % 3) for i in range(900)]
+    counted = features.hashing_tf("filtered", "tf").transform(spark.createDataFrame(rows, "filtered array<string>, label int, fold int").coalesce(1)).persist()
+    blocks = hinge.count_blocks(counted, "tf", np.arange(10_000)[::-1])
+    assert sum(len(pickle.dumps(block, protocol=5)) for block in blocks.collect()) < 900 * hinge.TABLE_COLUMNS / 4
+
+    weights, offsets = np.random.default_rng(2).normal(size=(10_000, 2)), np.array([0.2, -0.3])
+    found = hinge.hinge_sums(blocks, weights, offsets, np.array([-1, 2]))
+    taken = counted.collect()
+    counts = np.array([row.tf.toArray()[::-1] for row in taken])
+    signs, folds = np.array([2 * row.label - 1 for row in taken]), np.array([row.fold for row in taken])
+    for model, left_out in enumerate([-1, 2]):
+        slack = 1 - signs * (counts @ weights[:, model] + offsets[model])
+        short = (slack > 0) & (folds != left_out)
+        assert found[model][0] == pytest.approx(slack[short].sum())
+        assert (found[model][1] == np.append(-signs[short] @ counts[short], -signs[short].sum())).all()
+    counted.unpersist()
+
+
 def test_count_features_fit_per_fold(spark, reviews):
     rows = training.training_rows(reviews)
     tuned = training.tune_svm(
